@@ -155,3 +155,13 @@ def facility_metrics_incremental(bronze: DataFrame, curated: DataFrame) -> DataF
 def facility_rejects_incremental(bronze: DataFrame, rejects: DataFrame) -> DataFrame:
     """Strict rejects for the non-NULL snapshot dates the rejects table lacks."""
     return facility_rejects(restrict_to_dates(bronze, new_snapshot_dates(bronze, rejects)), strict=True)
+
+
+def new_snapshots(bronze: DataFrame, curated: DataFrame) -> DataFrame:
+    """Unloaded snapshot dates with their bronze row and file counts."""
+    stats = bronze.where(F.col("snapshot_date").isNotNull()).groupBy("snapshot_date").agg(
+        F.count("*").cast("bigint").alias("rows"),
+        F.count_distinct("source_file").cast("bigint").alias("files"),
+    )
+    have = curated.select("snapshot_date").where(F.col("snapshot_date").isNotNull()).distinct()
+    return stats.join(have, "snapshot_date", "left_anti")
