@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from curaflow.functions.paths import folder_date, folder_text
+from curaflow.functions.paths import folder_date
 
 BRONZE_PREFIX = "bronze/batch/"
 
@@ -26,7 +26,7 @@ def accept_arrivals(arrivals: DataFrame) -> DataFrame:
         F.min("event_time").alias("event_time"), F.min("object_key").alias("object_key"),
         F.count("*").alias("deliveries"))
     return out.select("event_id", "event_time", "object_key",
-                      F.regexp_extract("object_key", "^" + BRONZE_PREFIX.replace("/", "/") + "([^/]*)", 1)
+                      F.regexp_extract("object_key", "^" + BRONZE_PREFIX + "([^/]*)", 1)
                       .alias("folder"),
                       F.col("deliveries").cast("bigint"))
 
@@ -61,5 +61,3 @@ def arrival_lag_report(arrivals: DataFrame) -> DataFrame:
         "folder_date", F.col("files").cast("bigint"), F.col("arrivals").cast("bigint"),
         "first_arrival", "last_arrival", F.col("late_files").cast("bigint"))
 
-
-_ = folder_text

@@ -58,7 +58,6 @@ def parse_bronze_records(lines: DataFrame) -> DataFrame:
            "accreditations", "snapshot_date")],
     )
     loc_schema = FACILITY_RECORDS["location"].dataType
-    lab_schema = FACILITY_RECORDS["labs"].dataType.elementType
     acc_schema = FACILITY_RECORDS["accreditations"].dataType.elementType
     snap_text = J.as_string(F.col("f_snapshot_date"))
 
@@ -80,7 +79,6 @@ def parse_bronze_records(lines: DataFrame) -> DataFrame:
         "source_file",
         F.col("line_no").cast("bigint").alias("line_no"),
     )
-    _ = lab_schema
     return out
 
 

@@ -25,7 +25,8 @@ from curaflow.operators.arrivals import accepted
 from curaflow.plans.state_report_run import run_state_report
 from curaflow.sinks.fs import join_path, path_exists
 from curaflow.sinks.tables import append_rows, overwrite_partitions
-from curaflow.sources.schemas import CURATED_METRICS, FACILITY_RECORDS, FILE_ARRIVALS, LANDING_LINES
+from curaflow.sources.schemas import (CURATED_METRICS, EXPIRING, FACILITY_RECORDS, FILE_ARRIVALS,
+                                      LANDING_LINES, STATE_COUNTS)
 from curaflow.sources.tables import read_parquet_table
 
 
@@ -108,7 +109,6 @@ def stream_expiry_sweep(spark: SparkSession, source_dir: str, out_root: str, che
         lambda df, bid: expiry_batch(df, bid, out_root, day, window_days))
     _run(writer, checkpoint)
     path = join_path(out_root, "expiring")
-    from curaflow.sources.schemas import EXPIRING
     if not path_exists(spark, path):
         return spark.createDataFrame([], EXPIRING)
     return spark.read.schema(EXPIRING).parquet(path).select(*[f.name for f in EXPIRING.fields])
@@ -148,5 +148,4 @@ def on_file_arrival(spark: SparkSession, arrivals_dir: str, bronze: DataFrame, s
         lambda df, bid: arrival_batch(spark, df, bid, checkpoint, bronze, states, counts_path,
                                       rejects_path, export_root, day))
     _run(writer, checkpoint)
-    from curaflow.sources.schemas import STATE_COUNTS
     return read_parquet_table(spark, counts_path, STATE_COUNTS)
