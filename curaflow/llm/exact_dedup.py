@@ -17,7 +17,7 @@ PREFIX_CHARS = 16
 
 
 def content_groups(docs: DataFrame, text: str = "text", id_col: str = "doc_id", keep: str = "largest",
-                   slice_bytes: int = 8 << 20, max_slices: int = 100_000) -> DataFrame:
+                   slice_bytes: int = 1 << 20, max_slices: int = 100_000) -> DataFrame:
     """Every row of ``docs`` with ``keep_id``, ``group_size`` and ``kept``.
 
     Rows belong together when their texts are identical; a null text counts as empty.

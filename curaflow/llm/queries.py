@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from curaflow.llm import exact_dedup, mixing, sharding
+from curaflow.llm import exact_dedup, mixing, near_dedup, sharding
 from curaflow.llm.common import text_of
 
 
@@ -29,3 +29,9 @@ def exact_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The group of identical texts that each document belongs to."""
     grouped = exact_dedup.content_groups(_table(spark, tables_dir, "documents", "doc_id", "text"))
     return grouped.select("doc_id", "keep_id", "group_size", "kept", F.sha2(text_of(), 256).alias("text_sha256"))
+
+
+def near_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The group of near copies that each document belongs to."""
+    grouped = near_dedup.near_groups(_table(spark, tables_dir, "documents", "doc_id", "text"))
+    return grouped.select("doc_id", "n_shingles", "component_id", "kept")
