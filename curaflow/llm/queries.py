@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from curaflow.llm import exact_dedup, mixing, near_dedup, sharding
+from curaflow.llm import exact_dedup, mixing, near_dedup, quality, sharding, token_counts, toxicity
 from curaflow.llm.common import text_of
 
 
@@ -35,3 +37,32 @@ def near_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The group of near copies that each document belongs to."""
     grouped = near_dedup.near_groups(_table(spark, tables_dir, "documents", "doc_id", "text"))
     return grouped.select("doc_id", "n_shingles", "component_id", "kept")
+
+
+def token_totals(spark: SparkSession, tables_dir: str, model_path: str | None = None, limit: int = 4096) -> DataFrame:
+    """Bytes and tokens of each document, and whether it has more tokens than a context holds.
+
+    The vocabulary is ``piece_bpe_32k.model`` in the folder TOKENIZER_DIR unless a path is given.
+    """
+    docs = _table(spark, tables_dir, "documents", "doc_id", "text")
+    tokens = token_counts.token_counter(
+        spark, model_path or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+    counted = docs.select("doc_id", F.octet_length(text_of()).cast("long").alias("n_bytes"), tokens("text").alias("n_tokens"))
+    return counted.withColumn("over_limit", F.col("n_tokens") > limit)
+
+
+def site_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The quality of each document, from its text and from its source and that source's language."""
+    docs = _table(spark, tables_dir, "documents", "doc_id", "text", "source", "lang")
+    model = quality.train(docs, _table(spark, tables_dir, "labels"))
+    scored = quality.score_quality(docs, model, ["source", "lang"])
+    return scored.select("doc_id", "source", "lang", "evidence", "site_rate", "quality", "good")
+
+
+def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How likely each document is toxic. Labels of the held-out fifth of ids are not learned from."""
+    docs = _table(spark, tables_dir, "documents", "doc_id", "text")
+    held_out = F.crc32(F.encode(F.col("doc_id").cast("string"), "UTF-8")) % 5 == 0
+    model = toxicity.train(docs, _table(spark, tables_dir, "labels").where(~held_out))
+    return (docs.select("doc_id", held_out.alias("held_out"), model.score().alias("score"))
+            .withColumn("predicted", (F.col("score") >= 0.5).cast("int")))

@@ -50,8 +50,7 @@ def _words(data: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray
 
 
 def _sets_of(data: np.ndarray, offsets: np.ndarray) -> Iterator[np.ndarray]:
-    words, at = _words(data, offsets[:-1][offsets[:-1] < len(data)]) if len(data) else (np.empty(0, np.uint64),) * 2
-    bounds = np.searchsorted(at, offsets)
+    words, bounds = word_hashes(data, offsets)
     runs = np.zeros(max(0, len(words) - WORDS + 1), dtype=np.uint64)
     for k in range(WORDS if len(runs) else 0):
         runs = mix(runs + words[k:len(runs) + k])
@@ -65,13 +64,27 @@ def _sets_of(data: np.ndarray, offsets: np.ndarray) -> Iterator[np.ndarray]:
             yield whole
 
 
-def shingle_sets(texts: pa.Array) -> Iterator[np.ndarray]:
-    """The sorted distinct shingles of each text, in order; a null text has none."""
+def word_hashes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """A hash of each word of the joined texts, and where each text's words begin and end."""
+    if not len(data):
+        return np.empty(0, np.uint64), np.zeros(len(offsets), np.int64)
+    words, at = _words(data, offsets[:-1][offsets[:-1] < len(data)])
+    return words, np.searchsorted(at, offsets)
+
+
+def text_slices(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The texts' UTF-8 bytes and their offsets, some megabytes at a time; a null text is empty."""
     texts = texts.cast(pa.large_string()).fill_null("")
     offsets = np.frombuffer(texts.buffers()[1], dtype=np.int64)[texts.offset:texts.offset + len(texts) + 1]
     data = np.frombuffer(texts.buffers()[2] or b"", dtype=np.uint8)
     start = 0
     while start < len(texts):
         end = max(start + 1, int(np.searchsorted(offsets, offsets[start] + SLICE_BYTES, side="right")) - 1)
-        yield from _sets_of(data[offsets[start]:offsets[end]], offsets[start:end + 1] - offsets[start])
+        yield data[offsets[start]:offsets[end]], offsets[start:end + 1] - offsets[start]
         start = end
+
+
+def shingle_sets(texts: pa.Array) -> Iterator[np.ndarray]:
+    """The sorted distinct shingles of each text, in order; a null text has none."""
+    for data, offsets in text_slices(texts):
+        yield from _sets_of(data, offsets)
