@@ -1,29 +1,55 @@
-"""The corpus pipeline: quality, near copies, benchmark leaks, mixing, sharding."""
+"""The corpus pipeline: quality, near copies, benchmark leaks, mixing, sharding.
+
+Each stage takes the documents that the one before kept. ``run`` writes every stage's result
+below the cluster's checkpoint folder and reads it back, so a lost executor costs no more
+than its part of the current stage.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from curaflow.llm.common import staged
+from curaflow.llm.decontamination import drop_leaks
 from curaflow.llm.mixing import mix_sources
+from curaflow.llm.near_dedup import drop_near_copies
+from curaflow.llm.quality import score_quality, train
 from curaflow.llm.sharding import shard_evenly
 
 
+def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Documents that the quality classifier accepts."""
+    model = train(docs, spark.read.parquet(f"{sf_dir}/labels.parquet"))
+    return score_quality(docs, model, ["source", "lang"]).where("good").select(*docs.columns)
+
+
+def keep_distinct(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """One document of each group of near copies."""
+    return drop_near_copies(docs)
+
+
+def keep_unleaked(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Documents without a benchmark question."""
+    return drop_leaks(docs, spark.read.parquet(f"{sf_dir}/benchmark.parquet")).select(*docs.columns)
+
+
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents repeated or left out so that each source comes near its target share."""
-    return mix_sources(docs).drop("mix_shard")
+    return mix_sources(docs).select(*docs.columns)
 
 
 def shard(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The documents with their output shard and place in it."""
+    """The documents with their size, output shard and place in it."""
     return shard_evenly(docs)
 
 
-STAGES = [("mix", mix), ("shard", shard)]
+STAGES = [("quality", keep_good), ("near copies", keep_distinct), ("benchmark leaks", keep_unleaked), ("mix", mix),
+          ("shard", shard)]
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """All stages applied to the stored documents."""
     docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
-    for _, stage in STAGES:
-        docs = stage(spark, docs, sf_dir)
+    for name, stage in STAGES:
+        docs = staged(stage(spark, docs, sf_dir), name.replace(" ", "-"))
     return docs

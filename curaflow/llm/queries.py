@@ -6,7 +6,8 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from curaflow.llm import exact_dedup, mixing, near_dedup, quality, sharding, token_counts, toxicity
+from curaflow.llm import (decontamination, exact_dedup, html_text, line_dedup, mixing, near_dedup, quality, sharding,
+                          token_counts, toxicity)
 from curaflow.llm.common import text_of
 
 
@@ -66,3 +67,20 @@ def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     model = toxicity.train(docs, _table(spark, tables_dir, "labels").where(~held_out))
     return (docs.select("doc_id", held_out.alias("held_out"), model.score().alias("score"))
             .withColumn("predicted", (F.col("score") >= 0.5).cast("int")))
+
+
+def shared_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each document's text without the passages that an earlier document has, and how many lines went."""
+    return line_dedup.drop_shared_passages(_table(spark, tables_dir, "documents", "doc_id", "text"))
+
+
+def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The main text of each web page."""
+    pages = html_text.extract_text(_table(spark, tables_dir, "pages", "page_id", "url", "html"))
+    return pages.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The documents that hold a benchmark question, and which one."""
+    return decontamination.find_leaks(_table(spark, tables_dir, "documents", "doc_id", "text"),
+                                      _table(spark, tables_dir, "benchmark"))

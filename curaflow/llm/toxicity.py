@@ -113,9 +113,9 @@ def _votes(docs: DataFrame, voters: list[str]) -> DataFrame:
             yield pa.array([[*fired, hits] for fired, hits in map(vote, texts.to_pylist())], pa.list_(pa.int32()))
 
     found.__annotations__ = {"batches": Iterator[pa.Array], "return": Iterator[pa.Array]}
-    rows = docs.select("id", "label", F.arrow_udf(found, ArrayType(IntegerType()))("text").alias("found"))
-    return staged(rows.select("id", "label", F.slice("found", 1, F.size("found") - 1).alias("fired"),
-                              F.element_at("found", -1).alias("hits")), "votes")
+    rows = docs.select("id", F.arrow_udf(found, ArrayType(IntegerType()))("text").alias("found"))
+    return rows.select("id", F.slice("found", 1, F.size("found") - 1).alias("fired"),
+                       F.element_at("found", -1).alias("hits"))
 
 
 def _overlap(votes: DataFrame, n_voters: int) -> np.ndarray:
@@ -149,9 +149,10 @@ def train(docs: DataFrame, labels: DataFrame, text: str = "text", id_col: str =
     known = labels.select(F.col(id_col).alias("id"), F.col(label).cast("int").alias("label")).dropna()
     chosen = known.orderBy(F.xxhash64("id"), "label").limit(most_labelled)
     named = docs.select(F.col(id_col).alias("id"), F.col(text).alias("text"))
-    mined = mine_voters(named.join(chosen, "id"), most_voters).collect()
+    # At most most_labelled ids and labels are broadcast, so the texts stay where they are.
+    mined = mine_voters(named.join(F.broadcast(chosen), "id"), most_voters).collect()
     voters = [r.pattern for r in mined]
-    votes = _votes(named.join(known.dropDuplicates(["id"]), "id", "left"), voters)
+    votes = staged(_votes(named, voters).join(known.dropDuplicates(["id"]), "id", "left"), "votes")
 
     share = _overlap(votes, len(voters) + 1)
     # Silence is common on clean texts and rare on toxic ones, if there are any.
@@ -175,4 +176,4 @@ def train(docs: DataFrame, labels: DataFrame, text: str = "text", id_col: str =
     for k, row in enumerate(rows):
         features[k, row.fired] = 1
         features[k, -1] = np.log1p(row.hits)
-    return ToxicityModel(voters, fit_logistic(features, np.array([r.p for r in rows]), penalty=0.05))
+    return ToxicityModel(voters, fit_logistic(features, np.array([r.p for r in rows]), penalty=0.02))
