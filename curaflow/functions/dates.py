@@ -19,9 +19,10 @@ from pyspark.sql import functions as F
 
 from curaflow.functions.text import trim_ws
 
-DASHED = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
-COMPACT = r"^[0-9]{8}$"
-WEEK = r"^([0-9]{4})-W([0-9]{2})(-([0-9]))?$|^([0-9]{4})W([0-9]{2})([0-9])?$"
+# \z is the very end; $ would also match before a final line feed.
+DASHED = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
+COMPACT = r"^[0-9]{8}\z"
+WEEK = r"^([0-9]{4})-W([0-9]{2})(-([0-9]))?\z|^([0-9]{4})W([0-9]{2})([0-9])?\z"
 
 
 def strict_iso_date(c: Column) -> Column:
@@ -33,9 +34,9 @@ def strict_iso_date(c: Column) -> Column:
 def _week_date(p: Column) -> Column:
     """ISO week date (already matched by ``WEEK``) as a calendar date, else NULL."""
     q = F.regexp_replace(p, "-", "")  # YYYYWww or YYYYWwwD
-    year = q.substr(1, 4).cast("int")
-    week = q.substr(6, 2).cast("int")
-    day = F.when(F.length(q) == 8, q.substr(8, 1).cast("int")).otherwise(F.lit(1))
+    year = q.substr(1, 4).try_cast("int")
+    week = q.substr(6, 2).try_cast("int")
+    day = F.when(F.length(q) == 8, q.substr(8, 1).try_cast("int")).otherwise(F.lit(1))
     safe_year = F.greatest(year, F.lit(1))
     jan4 = F.make_date(safe_year, F.lit(1), F.lit(4))
     # A year has a week 53 exactly when Dec 28 (always in the last week) is in week 53.

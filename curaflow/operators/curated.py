@@ -25,7 +25,6 @@ from curaflow.functions.dates import strict_iso_date
 from curaflow.functions.numbers import whole_number
 from curaflow.functions.text import trim_ws
 from curaflow.operators import rules as R
-from curaflow.operators.joins import bounded_broadcast
 
 METRIC_COLUMNS = [
     "facility_id",
@@ -144,7 +143,7 @@ def new_snapshot_dates(bronze: DataFrame, loaded: DataFrame) -> DataFrame:
 
 def restrict_to_dates(bronze: DataFrame, dates: DataFrame) -> DataFrame:
     """Bronze rows of the given snapshot dates (semi join against a small date list)."""
-    return bronze.join(bounded_broadcast(dates.select("snapshot_date")), "snapshot_date", "left_semi")
+    return bronze.join(dates.select("snapshot_date"), "snapshot_date", "left_semi")
 
 
 def facility_metrics_incremental(bronze: DataFrame, curated: DataFrame) -> DataFrame:

@@ -12,12 +12,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from curaflow.operators import curated as C
-from curaflow.operators.joins import bounded_broadcast
 
 ATTRIBUTES = ["facility_name", "employee_count", "number_of_offered_services", "expiry_date_of_first_accreditation"]
 
-# Distinct snapshot dates are days; far fewer than this fit any history.
-MAX_DATES = 1_000_000
 
 
 def _same_attributes(prefix_a: str, prefix_b: str) -> Column:
@@ -79,7 +76,7 @@ def facility_history_scd(metrics: DataFrame) -> DataFrame:
 
 def facility_snapshot_diff(metrics: DataFrame) -> DataFrame:
     """Per snapshot: curated facilities added, removed and changed since the previous one."""
-    idx = bounded_broadcast(dated_index(metrics), MAX_DATES)
+    idx = dated_index(metrics)
     cur = metrics.join(idx, "snapshot_date")
     before = metrics.select(
         F.col("facility_id").alias("b_id"), F.col("snapshot_date").alias("b_date"),
@@ -95,7 +92,7 @@ def facility_snapshot_diff(metrics: DataFrame) -> DataFrame:
     )
     nxt = idx.where(F.col("prev_date").isNotNull()).select(
         F.col("prev_date").alias("snapshot_date"), F.col("snapshot_date").alias("next_date"))
-    leaving = metrics.select("facility_id", "snapshot_date").join(F.broadcast(nxt), "snapshot_date")
+    leaving = metrics.select("facility_id", "snapshot_date").join(nxt, "snapshot_date")
     later = metrics.select(F.col("facility_id"), F.col("snapshot_date").alias("next_date"))
     removed = (
         leaving.join(later, ["facility_id", "next_date"], "left_anti")
@@ -113,7 +110,7 @@ def facility_snapshot_diff(metrics: DataFrame) -> DataFrame:
 
 def facility_presence_gaps(metrics: DataFrame) -> DataFrame:
     """Per facility: first and last snapshot, rows present and dates missed in between."""
-    idx = bounded_broadcast(dated_index(metrics).select("snapshot_date", "date_idx"), MAX_DATES)
+    idx = dated_index(metrics).select("snapshot_date", "date_idx")
     out = metrics.join(idx, "snapshot_date").groupBy("facility_id").agg(
         F.min("snapshot_date").alias("first_snapshot"),
         F.max("snapshot_date").alias("last_snapshot"),
@@ -162,8 +159,9 @@ def expiring_trend(bronze: DataFrame, window_days: int = 180) -> DataFrame:
 
     valid = C.valid_curated_rows(bronze).select("snapshot_date", "c_id", readable_dates().alias("dates"))
     snap = F.col("snapshot_date")
-    soon = F.exists("dates", lambda d: (d >= snap) & (d <= F.date_add(snap, window_days)))
-    current = F.exists("dates", lambda d: d >= snap)
+    # A missing list or an unreadable date says nothing, which counts as no.
+    soon = F.coalesce(F.exists("dates", lambda d: (d >= snap) & (d <= F.date_add(snap, window_days))), F.lit(False))
+    current = F.coalesce(F.exists("dates", lambda d: d >= snap), F.lit(False))
     keys = valid.groupBy("snapshot_date", "c_id").agg(
         F.max(soon.cast("int")).alias("soon"), F.max(current.cast("int")).alias("cur"))
     out = keys.groupBy("snapshot_date").agg(

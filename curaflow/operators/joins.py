@@ -1,4 +1,4 @@
-"""Join helpers: size-checked broadcasts and NULL-aware anti joins."""
+"""NULL-aware anti joins."""
 
 from __future__ import annotations
 
@@ -7,20 +7,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Largest number of rows a side may have to be shipped to every executor.
-DEFAULT_BROADCAST_ROWS = 1_000_000
-
-
-def bounded_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """``broadcast(df)`` when it provably has at most ``max_rows`` rows.
-
-    The check runs a ``limit(max_rows + 1).count()`` over the side; above the
-    bound the frame is returned unchanged and the planner (with adaptive
-    execution) picks a shuffle join instead.
-    """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
-
 
 def anti_join(left: DataFrame, right: DataFrame, keys: Sequence[str], null_safe: bool) -> DataFrame:
     """Rows of ``left`` with no ``right`` row equal on ``keys``.

@@ -27,15 +27,13 @@ from curaflow.functions.dates import iso_text, strict_iso_date
 from curaflow.functions.numbers import whole_number
 from curaflow.functions.text import blank_to_null, trim_ws
 from curaflow.operators import rules as R
-from curaflow.operators.joins import anti_join, bounded_broadcast
+from curaflow.operators.joins import anti_join
 
 COUNT_COLUMNS = ["state_name", "state_code", "facilities_currently_accredited", "snapshot_date", "run_ts"]
 REJECT_COLUMNS = ["state_name", "state_code", "facility_id", "reject_reason", "snapshot_date", "run_ts"]
 COUNT_KEYS = ["snapshot_date", "state_code"]
 REJECT_KEYS = ["snapshot_date", "state_code", "facility_id", "reject_reason"]
 
-# The dimension holds the 50 states and DC; anything far larger is not a state list.
-MAX_STATES = 10_000
 
 
 def make_run_id(now: _dt.datetime | None = None, suffix: str | None = None) -> str:
@@ -77,10 +75,7 @@ def with_state_columns(bronze: DataFrame, states: DataFrame) -> DataFrame:
         F.upper(trim_ws(F.col("location.state"))).alias("state"),
         iso_text(F.col("snapshot_date")).alias("snapshot"),
     )
-    dim = bounded_broadcast(
-        states.select(F.col("state_code").alias("__code"), F.col("state_name").alias("__name")),
-        MAX_STATES,
-    )
+    dim = states.select(F.col("state_code").alias("__code"), F.col("state_name").alias("__name"))
     return (
         df.join(dim, df["state"] == dim["__code"], "left")
         .drop("__code")

@@ -17,19 +17,14 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from curaflow.operators import curated as C
-from curaflow.sinks.fs import join_path, path_exists
+from curaflow.sinks.fs import path_exists
 from curaflow.sinks.tables import append_rows, overwrite_partitions, write_partitioned_parquet
 from curaflow.sources.schemas import CURATED_METRICS, METRIC_REJECTS
 from curaflow.sources.tables import read_parquet_table
 
-MAX_DATES = 100_000
-
 
 def _dates_of(df: DataFrame) -> list[_dt.date]:
-    rows = df.select("snapshot_date").distinct().limit(MAX_DATES + 1).collect()
-    if len(rows) > MAX_DATES:
-        raise ValueError("too many snapshot dates for one load")
-    return sorted(r["snapshot_date"] for r in rows)
+    return sorted(r["snapshot_date"] for r in df.select("snapshot_date").distinct().collect())
 
 
 def _only_dates(df: DataFrame, dates: list) -> DataFrame:
@@ -111,19 +106,14 @@ def refresh_snapshots(spark: SparkSession, bronze: DataFrame, metrics_path: str,
     return read_parquet_table(spark, metrics_path, CURATED_METRICS)
 
 
-def partition_exists(spark: SparkSession, path: str, day: _dt.date) -> bool:
-    return path_exists(spark, join_path(path, f"snapshot_date={day.isoformat()}"))
-
-
 def backfill_daily_loads(spark: SparkSession, bronze: DataFrame, metrics_path: str) -> DataFrame:
     """Load every unloaded date one day at a time, oldest first.
 
-    Each day checks the table as the previous day left it, so a stopped run
-    resumes at the first date not yet loaded and a second run adds nothing.
+    A date counts as loaded once the table has a row for it. A stopped run resumes
+    at the first date not yet loaded, and a second run adds nothing.
     """
-    for day in _dates_of(bronze.where(F.col("snapshot_date").isNotNull())):
-        if partition_exists(spark, metrics_path, day):
-            continue
+    current = read_parquet_table(spark, metrics_path, CURATED_METRICS)
+    for day in _dates_of(C.new_snapshot_dates(bronze, current)):
         rows = C.facility_metrics(bronze.where(F.col("snapshot_date") == F.lit(day)))
         append_rows(rows, metrics_path)
     return read_parquet_table(spark, metrics_path, CURATED_METRICS)

@@ -6,23 +6,24 @@ Layout under ``out_root``:
 * ``expiring_parquet/run_date=<d>/``  the same rows as Snappy Parquet
 * ``quarantine/snapshot_date=<s>/source_key=<file>/``  NDJSON rejects per file
 
-A same-day rerun replaces that day's report; quarantine is replaced per
-(snapshot, file) that has rejects.  Nothing is written for an empty result.
-The parse is shared by all outputs: the sweep events are persisted once.
+A rerun replaces that day's report and the quarantine of every file it read, also
+where nothing is left to report.  A first run writes nothing for an empty result.
+The parse is shared by all outputs: the sweep events are staged once.
 """
 
 from __future__ import annotations
 
 import datetime as _dt
+import uuid
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from curaflow.operators import expiry as X
 from curaflow.operators.state_report import parse_day
-from curaflow.sinks.fs import join_path
+from curaflow.session import scratch_path
+from curaflow.sinks.fs import join_path, path_exists
 from curaflow.sources.landing import list_input_files
 
 SUMMARY = T.StructType([
@@ -52,35 +53,60 @@ def write_expiring(expiring: DataFrame, out_root: str, as_of: _dt.date, single_f
 def write_quarantine(quarantined: DataFrame, out_root: str) -> str:
     """NDJSON rejects per snapshot and source file; nulls and non-ASCII text kept."""
     path = join_path(out_root, "quarantine")
-    (quarantined.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    (quarantined.hint("rebalance", "snapshot_date", "source_key")
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .option("ignoreNullFields", "false")
      .partitionBy("snapshot_date", "source_key").json(path))
     return path
 
 
+def clear_corrected_files(spark: SparkSession, out_root: str, read: DataFrame, quarantined: DataFrame) -> None:
+    """Empty the quarantine of files that were read again and have no rejects any more."""
+    path = join_path(out_root, "quarantine")
+    keys = ["snapshot_date", "source_key"]
+    if not path_exists(spark, path):
+        return
+    old = spark.read.schema("reason string, snapshot_date string, source_key string").json(path).select(keys).distinct()
+    stale = old.join(read.select(keys), keys, "left_semi").join(quarantined.select(keys), keys, "left_anti").collect()
+    if not stale:
+        return
+    name = f"curaflow_clear_{uuid.uuid4().hex[:10]}"
+    spark.sql(f"CREATE TABLE {name} (reason STRING, snapshot_date STRING, source_key STRING) USING json "
+              f"PARTITIONED BY (snapshot_date, source_key) LOCATION '{path}'")
+    try:
+        for row in stale:
+            spark.sql(f"INSERT OVERWRITE TABLE {name} PARTITION (snapshot_date = :day, source_key = :file) "
+                      "SELECT CAST(NULL AS STRING) WHERE false", {"day": row.snapshot_date, "file": row.source_key})
+    finally:
+        spark.sql(f"DROP TABLE IF EXISTS {name}")
+
+
 def run_expiry_sweep(spark: SparkSession, lines: DataFrame, out_root: str, as_of: str | _dt.date,
                      window_days: int = 180, single_csv: bool = False) -> DataFrame:
     """Run the whole sweep and return its one-row summary."""
     day = parse_day(as_of)
-    files = list_input_files(lines, day).persist(StorageLevel.MEMORY_AND_DISK)
+    files = list_input_files(lines, day)
     file_stats = files.agg(F.count("*").alias("n"),
                            F.array_sort(F.collect_set("snapshot_date")).alias("snaps")).first()
     n_files = int(file_stats["n"])
     if n_files == 0:
-        files.unpersist()
         return spark.createDataFrame([(0, 0, 0, [], None, None)], SUMMARY)
 
-    events = X.sweep_events(lines, day).persist(StorageLevel.MEMORY_AND_DISK)
+    staged = scratch_path(spark, "sweep-events")
+    parsed = X.sweep_events(lines, day)
+    parsed.write.parquet(staged)
+    events = spark.read.schema(parsed.schema).parquet(staged)
     expiring = X.expiring_from_events(events, day, window_days)
     quarantined = X.quarantine_from_events(events)
     n_expiring = expiring.count()
     n_rejected = quarantined.count()
     csv_key = pq_path = None
-    if n_expiring:
+    if n_expiring or path_exists(spark, join_path(out_root, "expiring_parquet", f"run_date={day.isoformat()}")):
         csv_key, pq_path = write_expiring(expiring, out_root, day, single_file=single_csv)
+    read = files.select("snapshot_date", F.col("source_file").alias("source_key"))
+    clear_corrected_files(spark, out_root, read, quarantined)
     if n_rejected:
         write_quarantine(quarantined, out_root)
-    events.unpersist()
-    files.unpersist()
     return spark.createDataFrame(
-        [(n_files, n_expiring, n_rejected, list(file_stats["snaps"]), csv_key, pq_path)], SUMMARY)
+        [(n_files, n_expiring, n_rejected, list(file_stats["snaps"]),
+          csv_key if n_expiring else None, pq_path if n_expiring else None)], SUMMARY)

@@ -15,29 +15,16 @@ from curaflow.sources.schemas import BRONZE_RECORD, RECORD_FIELDS, STATE_COUNTS
 from curaflow.sources.tables import read_parquet_table
 
 
-def _rename_to_jsonl(spark: SparkSession, staging: str, root: str) -> None:
-    """Move the part files of ``staging/snapshot_date=<d>/`` to ``root/batch/<d>/*.jsonl``.
-
-    Spark names JSON output ``*.json``; line-oriented readers select
-    ``.jsonl`` files, so each part file this run wrote is renamed once.
-    """
+def _publish_days(spark: SparkSession, staging: str, batch: str) -> None:
+    """Move each ``staging/day=<d>`` folder of this run to ``batch/<d>``."""
     sc = spark.sparkContext
-    jvm = sc._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(staging)
-    fs = hpath.getFileSystem(sc._jsc.hadoopConfiguration())
-    it = fs.listFiles(hpath, True)
-    while it.hasNext():
-        status = it.next()
-        p = status.getPath()
-        name = p.getName()
-        parent = p.getParent().getName()
-        if not name.startswith("part-") or not parent.startswith("snapshot_date="):
-            continue
-        day = parent.split("=", 1)[1]
-        target_dir = jvm.org.apache.hadoop.fs.Path(join_path(root, "batch", day))
-        fs.mkdirs(target_dir)
-        stem = name.split(".", 1)[0]
-        fs.rename(p, jvm.org.apache.hadoop.fs.Path(target_dir, f"facilities_{stem}.jsonl"))
+    path = sc._jvm.org.apache.hadoop.fs.Path
+    fs = path(staging).getFileSystem(sc._jsc.hadoopConfiguration())
+    fs.mkdirs(path(batch))
+    for status in fs.listStatus(path(staging)):
+        name = status.getPath().getName()
+        if name.startswith("day=") and not fs.rename(status.getPath(), path(batch, name[4:])):
+            raise OSError(f"could not move {status.getPath()} to {batch}/{name[4:]}")
 
 
 def land_ndjson_chunks(spark: SparkSession, bronze: DataFrame, root: str, chunk: int = 100) -> DataFrame:
@@ -47,32 +34,20 @@ def land_ndjson_chunks(spark: SparkSession, bronze: DataFrame, root: str, chunk:
     them, read back from what landed.
     """
     rows = bronze.where(F.col("snapshot_date").isNotNull() & F.col("facility_id").isNotNull())
-    records = rows.select(*RECORD_FIELDS, F.col("snapshot_date").alias("day"))
+    line = F.to_json(F.struct(*RECORD_FIELDS), {"ignoreNullFields": "false", "dateFormat": "yyyy-MM-dd"})
     staging = join_path(root, "_staging")
-    (records.repartition("day").write.mode("errorifexists")
-     .option("maxRecordsPerFile", chunk).option("ignoreNullFields", "false")
-     .option("dateFormat", "yyyy-MM-dd")
-     .partitionBy("day").json(staging))
-    # partitionBy names the folders after the column.
-    _rename_day_folders(spark, staging)
-    _rename_to_jsonl(spark, staging, root)
+    # Spark's text writers can't name files .jsonl; its CSV writer can. One column, with a separator and
+    # quotes that JSON text never holds, is written as it is.
+    (rows.select(line.alias("line"), F.col("snapshot_date").alias("day")).hint("rebalance", "day")
+     .write.mode("errorifexists").partitionBy("day").option("maxRecordsPerFile", chunk).option("extension", "jsonl")
+     .option("sep", "\u0001").option("quote", "\u0000").option("escape", "\u0000").csv(staging))
+    _publish_days(spark, staging, join_path(root, "batch"))
     landed = (spark.read.schema(BRONZE_RECORD).option("recursiveFileLookup", "true")
               .option("pathGlobFilter", "*.jsonl").json(join_path(root, "batch")))
     return landed.select("snapshot_date", F.col("_metadata.file_path").alias("f")).groupBy("snapshot_date").agg(
         F.count("*").cast("bigint").alias("records"), F.count_distinct("f").cast("bigint").alias("files"))
 
 
-def _rename_day_folders(spark: SparkSession, staging: str) -> None:
-    sc = spark.sparkContext
-    jvm = sc._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(staging)
-    fs = hpath.getFileSystem(sc._jsc.hadoopConfiguration())
-    for status in fs.listStatus(hpath):
-        p = status.getPath()
-        if status.isDirectory() and p.getName().startswith("day="):
-            fs.rename(p, jvm.org.apache.hadoop.fs.Path(hpath, "snapshot_date=" + p.getName()[4:]))
-
-
 def refresh_state_counts(spark: SparkSession, counts_path: str, bronze: DataFrame, states: DataFrame,
                          dates: list[_dt.date], as_of: str | _dt.date, run_ts: str | None = None) -> DataFrame:
     """Replace the stored counts of the chosen dates with a recount under one new run id.
@@ -82,7 +57,7 @@ def refresh_state_counts(spark: SparkSession, counts_path: str, bronze: DataFram
     recount row is cleared.
     """
     texts = [d.isoformat() for d in dates]
-    recount = SR.accredited_per_state(bronze, states, as_of, run_ts=run_ts or SR.make_run_id())
+    recount = SR.accredited_per_state(bronze.where(F.col("snapshot_date").isin(dates)), states, as_of, run_ts=run_ts or SR.make_run_id())
     chosen = recount.where(F.col("snapshot_date").isin(texts)).checkpoint()
     filled = {r["snapshot_date"] for r in chosen.select("snapshot_date").distinct().collect()}
     if filled:

@@ -10,7 +10,8 @@ from curaflow.sinks.fs import path_exists
 def write_partitioned_parquet(df: DataFrame, path: str, partition_by: str = "snapshot_date",
                               mode: str = "overwrite") -> None:
     """A Snappy Parquet table partitioned by ``partition_by``."""
-    (df.write.mode(mode).option("compression", "snappy").partitionBy(partition_by).parquet(path))
+    (df.hint("rebalance", partition_by).write.mode(mode).option("compression", "snappy")
+     .partitionBy(partition_by).parquet(path))
 
 
 def append_rows(df: DataFrame, path: str, partition_by: str | None = "snapshot_date") -> None:
@@ -23,7 +24,7 @@ def append_rows(df: DataFrame, path: str, partition_by: str | None = "snapshot_d
 
 def overwrite_partitions(df: DataFrame, path: str, partition_by: str = "snapshot_date") -> None:
     """Replace only the partitions that ``df`` has rows for (dynamic overwrite)."""
-    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    (df.hint("rebalance", partition_by).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .option("compression", "snappy").partitionBy(partition_by).parquet(path))
 
 

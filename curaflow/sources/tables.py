@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from curaflow.session import configure
 from curaflow.sinks.fs import path_exists
 from curaflow.sources.schemas import TABLES
 
@@ -23,27 +24,9 @@ def table_path(tables_dir: str, name: str) -> str:
     return os.path.join(tables_dir, f"{name}.parquet")
 
 
-# Tables whose rows carry per-row parsing and validation work.
-ROW_WORK_TABLES = ("facility_records", "landing_lines")
-
-
-def spread_to_cores(df: DataFrame) -> DataFrame:
-    """Round-robin the rows over the session's cores when the scan gives fewer splits.
-
-    A large input already scans as many more splits than cores and is left
-    as it is; a few large row groups would otherwise leave the per-row JSON
-    and rule work to a handful of tasks.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
-
-
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    """One of the stored tables, with its declared schema."""
-    df = spark.read.schema(TABLES[name]).parquet(table_path(tables_dir, name))
-    return spread_to_cores(df) if name in ROW_WORK_TABLES else df
+    """One of the stored tables, with its declared schema, in a session with the job settings."""
+    return configure(spark).read.schema(TABLES[name]).parquet(table_path(tables_dir, name))
 
 
 def read_parquet_table(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:

@@ -131,9 +131,7 @@ def arrival_batch(spark: SparkSession, batch: DataFrame, batch_id: int, checkpoi
     run_ts = batch_run_id(batch, checkpoint, batch_id)
     if run_ts is None:
         return
-    if path_exists(spark, join_path(counts_path, f"run_ts={run_ts}")) or \
-            path_exists(spark, join_path(rejects_path, f"run_ts={run_ts}")):
-        return
+    # A replay of a half-finished run appends only what is not stored yet.
     run_state_report(spark, bronze, states, counts_path, rejects_path, export_root, as_of,
                      strict=True, run_ts=run_ts)
 
