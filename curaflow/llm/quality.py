@@ -63,14 +63,15 @@ def train(docs: DataFrame, labels: DataFrame, text: str = "text", id_col: str =
           most_rows: int = 20_000) -> QualityModel:
     """A model from labelled documents (1 good, 0 bad), of which at most ``most_rows`` are used.
 
-    The rows are chosen by a hash of their id. Rows without a label are left out.
+    The rows are chosen by a hash of their id. Rows without a label are left out. Without
+    any labelled rows, the model has no opinion and scores every text one half.
     """
     known = labels.select(F.col(id_col).alias("id"), F.col(label).cast("double").alias("label")).dropna()
     rows = (docs.select(F.col(id_col).alias("id"), text_measures(F.col(text)).alias("measures")).join(known, "id")
             .orderBy(F.xxhash64("id"), "label").limit(most_rows).select("measures", "label").collect())
-    measures = np.array([r.measures for r in rows]).reshape(len(rows), -1)
     if not rows:
         return QualityModel([0.0] * (MEASURES + 1))
+    measures = np.array([r.measures for r in rows])
     return QualityModel(fit_logistic(measures, np.array([r.label for r in rows]), penalty=0.1).tolist())
 
 
