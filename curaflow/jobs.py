@@ -15,6 +15,7 @@ import datetime as _dt
 from pyspark.sql import DataFrame, SparkSession
 
 from curaflow.operators import arrivals as A
+from curaflow.operators import audits
 from curaflow.operators import curated as C
 from curaflow.operators import expiry as X
 from curaflow.operators import history as H
@@ -365,3 +366,20 @@ def arrival_file_reconciliation(spark: SparkSession, tables_dir: str) -> DataFra
 def arrival_lag_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return A.arrival_lag_report(_t(spark, tables_dir, "file_arrivals"))
 
+
+# ---------------------------------------------------------------- audits
+
+def state_count_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return audits.state_count_history(_t(spark, tables_dir, "state_counts"), _t(spark, tables_dir, "state_rejects"))
+
+
+def curated_load_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return audits.curated_load_summary(*(_t(spark, tables_dir, n) for n in ("curated_loads", "curated_metrics", "metric_rejects")))
+
+
+def landing_file_timeliness(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return audits.landing_file_timeliness(_t(spark, tables_dir, "landing_files"), _lines(spark, tables_dir))
+
+
+def quarantine_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return audits.quarantine_trend(_t(spark, tables_dir, "landing_files"), _lines(spark, tables_dir))

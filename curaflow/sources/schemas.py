@@ -118,7 +118,22 @@ QUARANTINE = T.StructType([
     T.StructField("snapshot_date", S),
 ])
 
+LANDING_FILES = T.StructType([
+    T.StructField("source_file", S),
+    T.StructField("size_bytes", T.LongType()),
+    T.StructField("landed_at", T.TimestampType()),
+])
+
+CURATED_LOADS = T.StructType([
+    T.StructField("run_id", S),
+    T.StructField("started_at", T.TimestampType()),
+    T.StructField("target", S),
+    T.StructField("snapshot_date", T.DateType()),
+])
+
 TABLES = {
+    "landing_files": LANDING_FILES,
+    "curated_loads": CURATED_LOADS,
     "facility_records": FACILITY_RECORDS,
     "landing_lines": LANDING_LINES,
     "file_arrivals": FILE_ARRIVALS,
