@@ -16,7 +16,6 @@ from curaflow.operators import curated as C
 ATTRIBUTES = ["facility_name", "employee_count", "number_of_offered_services", "expiry_date_of_first_accreditation"]
 
 
-
 def _same_attributes(prefix_a: str, prefix_b: str) -> Column:
     out = F.lit(True)
     for a in ATTRIBUTES:
@@ -76,36 +75,22 @@ def facility_history_scd(metrics: DataFrame) -> DataFrame:
 
 def facility_snapshot_diff(metrics: DataFrame) -> DataFrame:
     """Per snapshot: curated facilities added, removed and changed since the previous one."""
-    idx = dated_index(metrics)
-    cur = metrics.join(idx, "snapshot_date")
-    before = metrics.select(
-        F.col("facility_id").alias("b_id"), F.col("snapshot_date").alias("b_date"),
-        *[F.col(a).alias(f"b_{a}") for a in ATTRIBUTES],
-    )
-    joined = cur.join(
-        before, (cur["facility_id"] == before["b_id"]) & (cur["prev_date"] == before["b_date"]), "left"
-    )
-    per_date = joined.groupBy("snapshot_date").agg(
+    idx = dated_index(metrics).select("snapshot_date", "date_idx")
+    seen = Window.partitionBy("facility_id").orderBy("date_idx")
+    rows = metrics.join(idx, "snapshot_date").select(
+        "date_idx",
+        F.coalesce(F.lag("date_idx").over(seen) == F.col("date_idx") - 1, F.lit(False)).alias("stayed"),
+        F.coalesce(F.lead("date_idx").over(seen) == F.col("date_idx") + 1, F.lit(False)).alias("stays"),
+        F.struct(*ATTRIBUTES).eqNullSafe(F.lag(F.struct(*ATTRIBUTES)).over(seen)).alias("same"))
+    per_date = rows.groupBy("date_idx").agg(
         F.count("*").alias("facilities"),
-        F.sum(F.col("b_id").isNull().cast("int")).alias("added"),
-        F.sum((F.col("b_id").isNotNull() & ~_same_attributes("", "b_")).cast("int")).alias("changed"),
-    )
-    nxt = idx.where(F.col("prev_date").isNotNull()).select(
-        F.col("prev_date").alias("snapshot_date"), F.col("snapshot_date").alias("next_date"))
-    leaving = metrics.select("facility_id", "snapshot_date").join(nxt, "snapshot_date")
-    later = metrics.select(F.col("facility_id"), F.col("snapshot_date").alias("next_date"))
-    removed = (
-        leaving.join(later, ["facility_id", "next_date"], "left_anti")
-        .groupBy("next_date").agg(F.count("*").alias("removed"))
-        .withColumnRenamed("next_date", "snapshot_date")
-    )
-    return per_date.join(removed, "snapshot_date", "left").select(
-        "snapshot_date",
-        F.col("facilities").cast("bigint"),
-        F.col("added").cast("bigint"),
-        F.coalesce(F.col("removed"), F.lit(0)).cast("bigint").alias("removed"),
-        F.col("changed").cast("bigint"),
-    )
+        F.count_if(~F.col("stayed")).alias("added"),
+        F.count_if(F.col("stayed") & ~F.col("same")).alias("changed"),
+        F.count_if(~F.col("stays")).alias("leaving"))
+    # One row per snapshot date from here on.
+    removed = F.coalesce(F.lag("leaving").over(Window.orderBy("date_idx")), F.lit(0))
+    return per_date.withColumn("removed", removed).join(idx, "date_idx").select(
+        "snapshot_date", *[F.col(c).cast("bigint") for c in ("facilities", "added", "removed", "changed")])
 
 
 def facility_presence_gaps(metrics: DataFrame) -> DataFrame:

@@ -3,7 +3,8 @@
 import datetime as dt
 
 from curaflow.operators import audits
-from curaflow.sources.schemas import CURATED_LOADS, LANDING_FILES, LANDING_LINES, STATE_COUNTS
+from curaflow.operators.history import facility_snapshot_diff
+from curaflow.sources.schemas import CURATED_LOADS, CURATED_METRICS, LANDING_FILES, LANDING_LINES, STATE_COUNTS
 
 
 def test_count_history(spark):
@@ -39,3 +40,12 @@ def test_landing_reports(spark):
     trend = audits.quarantine_trend(files, lines).orderBy("run_date").collect()
     assert [tuple(r) for r in trend] == [(dt.date(2025, 7, 17), "json_decode_error", 2, 2),
                                          (dt.date(2025, 7, 18), "json_decode_error", 3, 1)]
+
+
+def test_snapshot_diff(spark):
+    days = [dt.date(2025, 7, d) for d in (15, 17, 18)]
+    rows = [("a", 1, days[0]), ("a", 1, days[1]), ("a", 2, days[2]), ("b", 1, days[0]), ("b", 1, days[2]), ("c", 1, days[1])]
+    metrics = spark.createDataFrame([(i, "Clinic", n, 1, None, d) for i, n, d in rows], CURATED_METRICS)
+    found = facility_snapshot_diff(metrics).orderBy("snapshot_date").collect()
+    # Facilities, added, removed, changed.
+    assert [tuple(r) for r in found] == [(days[0], 2, 2, 0, 0), (days[1], 2, 1, 1, 0), (days[2], 2, 1, 1, 1)]
