@@ -178,6 +178,23 @@ def test_shared_passages_go_from_the_later_document(spark, nothing):
     assert found == {0: (texts[0], 0), 1: (f"{c}\nend", 3), 2: (texts[2], 0), 3: (None, 0), 4: ("", 0)}
     assert line_dedup.drop_shared_passages(nothing).isEmpty()
     assert line_dedup.aligned_blocks([1, 2, 9, 3, 4], [2, 1, 2, 3, 4]) == [(0, 2), (3, 5)]
+    assert sorted(line_dedup.common_blocks([5, 6, 9, 1, 2, 3], [1, 2, 3, 5, 6, 7, 5])) == [(0, 2), (3, 6)]
+
+
+def test_shared_passages_may_have_other_line_breaks(spark):
+    # Made-up sentences; the second document has them inside a paragraph, some too short to count alone.
+    passage = ["The ferry leaves the old harbour at nine every day.", "It is slow.", "Nobody minds.", "Bring warm clothes.", "Sit aft."]
+    texts = ["\n".join(passage) + "\nOne.", "My notes. " + " ".join(passage) + " Two!! Three.\n\n Four", "It is slow.\nNobody minds."]
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string")
+    found = {r.doc_id: (r.text, r.removed_lines) for r in line_dedup.drop_shared_passages(rows).collect()}
+    assert found == {0: (texts[0], 0), 1: ("My notes. Two!! Three.\n\n Four", 5), 2: (texts[2], 0)}
+
+
+def test_line_keys_skip_blank_lines():
+    lines, words = np.array([7, 0, 8, 9, 7, 8]), np.array([3, 0, 3, 9, 3, 3])
+    first, last = line_dedup.line_keys(lines[:3], words[:3], 6), line_dedup.line_keys(lines[4:], words[4:], 6)
+    assert len(first) == 1 and (first == last).all()
+    assert not len(line_dedup.line_keys(lines[:1], words[:1], 6))
 
 
 def test_page_texts(spark):
