@@ -17,13 +17,14 @@ from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, functions as F
 
-from curaflow.llm.common import WORD, other_columns, staged, text_of
+from curaflow.llm.common import other_columns, staged, text_of
 from curaflow.llm.shingles import mix
 
 # Each line keeps the white space that ends it, so the lines joined are the text. Repeated marks end no sentence.
-LINE_END = r"(?<=\n|[^.!?][.!?][ \t])"
+# The first part only rules out most places at once.
+LINE_END = r"(?<=[\n \t])(?<=\n|[^.!?][.!?][ \t])"
 
 
 def aligned_blocks(later: Sequence[int], earlier: Sequence[int]) -> list[tuple[int, int]]:
@@ -119,6 +120,11 @@ def _align(batches: Iterator[pa.RecordBatch], rare_words: int) -> Iterator[pa.Re
         yield pa.RecordBatch.from_arrays([pa.array(ids, pa.int64()), pa.array(places, pa.int32())], ["id", "place"])
 
 
+def _bare(line: Column) -> Column:
+    """The line without the white space that ends it."""
+    return F.rtrim(line, F.lit(" \t\r\n"))
+
+
 def drop_shared_passages(docs: DataFrame, rare_words: int = 10, text: str = "text", id_col: str = "doc_id") -> DataFrame:
     """Every row of ``docs`` with its text less the shared passages, and ``removed_lines``.
 
@@ -130,8 +136,8 @@ def drop_shared_passages(docs: DataFrame, rare_words: int = 10, text: str = "tex
     rows. Input columns named like an output are replaced.
     """
     named = docs.select(F.col(id_col).cast("bigint").alias("id"), F.split(text_of(text), LINE_END).alias("lines")).dropna()
-    words = F.transform("lines", lambda line: F.regexp_count(line, F.lit(WORD)))
-    hashed = staged(named.select("id", F.transform("lines", lambda line: F.xxhash64(F.rtrim(line, F.lit(" \t\r\n")))).alias("lines"), words.alias("words"))
+    words = F.transform("lines", lambda line: F.size(F.array_remove(F.split(_bare(line), " "), "")))
+    hashed = staged(named.select("id", F.transform("lines", lambda line: F.xxhash64(_bare(line))).alias("lines"), words.alias("words"))
                     .dropDuplicates(["id"]), "line-hashes")
     lines = hashed.select("id", "lines", "words").mapInArrow(lambda batches: _keys(batches, rare_words), "id bigint, line bigint")
     first = lines.groupBy("line").agg(F.min("id").alias("earlier"), F.count(F.lit(1)).alias("n")).where("n > 1")
