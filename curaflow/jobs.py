@@ -344,6 +344,10 @@ def shared_id_anomalies(spark: SparkSession, tables_dir: str) -> DataFrame:
     return Q.shared_id_anomalies(_bronze(spark, tables_dir))
 
 
+def placeholder_id_matches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return Q.placeholder_id_matches(_bronze(spark, tables_dir))
+
+
 def land_ndjson_chunks(spark: SparkSession, tables_dir: str) -> DataFrame:
     root = join_path(scratch_path(spark, "landing"), "landing")
     return LP.land_ndjson_chunks(spark, _bronze(spark, tables_dir), root, chunk=100)

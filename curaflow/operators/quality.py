@@ -179,3 +179,22 @@ def shared_id_anomalies(bronze: DataFrame, min_names: int = 3) -> DataFrame:
         F.count("*").alias("rows"))
     return out.where(F.col("names") >= min_names).select(
         "snapshot_date", "facility_key", *[F.col(c).cast("bigint") for c in ("names", "states", "rows")])
+
+
+def placeholder_id_matches(bronze: DataFrame, placeholder: str = "FAC00000") -> DataFrame:
+    """Sites sent with the placeholder id, and the real id where the feed has exactly one for the site.
+
+    A site is a name, address and city, compared without case and surrounding white space;
+    rows that lack one of them are left out. A site's distinct ids are counted after a
+    partial aggregation, so repeated rows of a large site are not moved.
+    """
+    parts = {"facility_name": "facility_name", "address": "location.address", "city": "location.city"}
+    rows = bronze.select(*[F.nullif(F.upper(trim_ws(F.col(c))), F.lit("")).alias(name) for name, c in parts.items()],
+                         F.upper(trim_ws(F.col("facility_id"))).alias("id")).dropna(subset=list(parts))
+    ids = rows.groupBy(*parts, "id").agg(F.count("*").alias("rows"))
+    real = F.col("id").startswith("FAC") & (F.col("id") != placeholder)
+    sites = ids.groupBy(*parts).agg(
+        F.sum(F.when(F.col("id") == placeholder, F.col("rows"))).alias("placeholder_rows"),
+        _count_if(real).cast("bigint").alias("candidates"), F.max(F.when(real, F.col("id"))).alias("one"))
+    return sites.where("placeholder_rows > 0").select(
+        *parts, "placeholder_rows", "candidates", F.when(F.col("candidates") == 1, F.col("one")).alias("matched_id"))
