@@ -114,6 +114,13 @@ def backfill_daily_loads(spark: SparkSession, tables_dir: str) -> DataFrame:
     return CL.backfill_daily_loads(spark, _bronze(spark, tables_dir), metrics)
 
 
+def curated_load_run(spark: SparkSession, tables_dir: str) -> DataFrame:
+    metrics, rejects = (_copy_table(spark, _t(spark, tables_dir, name), name, "snapshot_date")
+                        for name in ("curated_metrics", "metric_rejects"))
+    log = join_path(scratch_path(spark, "curated_loads"), "curated_loads")
+    return CL.run_curated_load(spark, _bronze(spark, tables_dir), metrics, rejects, log)
+
+
 def duplicate_keys_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return H.duplicate_keys_report(_bronze(spark, tables_dir))
 

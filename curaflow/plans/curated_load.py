@@ -19,7 +19,7 @@ from pyspark.sql import types as T
 from curaflow.operators import curated as C
 from curaflow.sinks.fs import path_exists
 from curaflow.sinks.tables import append_rows, overwrite_partitions, write_partitioned_parquet
-from curaflow.sources.schemas import CURATED_METRICS, METRIC_REJECTS
+from curaflow.sources.schemas import CURATED_LOADS, CURATED_METRICS, METRIC_REJECTS
 from curaflow.sources.tables import read_parquet_table
 
 
@@ -57,6 +57,33 @@ def append_new_rejects(spark: SparkSession, bronze: DataFrame, rejects_path: str
     return _only_dates(read_parquet_table(spark, rejects_path, METRIC_REJECTS), dates)
 
 
+def run_curated_load(spark: SparkSession, bronze: DataFrame, metrics_path: str, rejects_path: str,
+                     log_path: str) -> DataFrame:
+    """Load the missing dates into both tables, log them, and count per date what was appended.
+
+    Each table is judged on its own. A date that is new to a table but gives it no rows
+    counts 0, is not logged, and is tried again by the next run.
+    """
+    run_id, started = uuid.uuid4().hex, _dt.datetime.now(_dt.timezone.utc)
+    new, loaded = [], []
+    for target, path, schema, load in (("metrics", metrics_path, CURATED_METRICS, append_new_snapshots),
+                                       ("rejects", rejects_path, METRIC_REJECTS, append_new_rejects)):
+        new += _dates_of(C.new_snapshot_dates(bronze, read_parquet_table(spark, path, schema)))
+        counts = load(spark, bronze, path).groupBy("snapshot_date").count().collect()
+        loaded += [(run_id, started, target, r["snapshot_date"], r["count"]) for r in counts]
+    rows = spark.createDataFrame(loaded, T.StructType(CURATED_LOADS.fields + [T.StructField("rows", T.LongType())]))
+    if loaded:
+        append_rows(rows.drop("rows"), log_path, partition_by=None)
+
+    def appended(target: str):
+        return F.coalesce(F.sum(F.when(F.col("target") == target, F.col("rows"))), F.lit(0))
+
+    dates = spark.createDataFrame([(d,) for d in sorted(set(new))], "snapshot_date date")
+    return (dates.join(rows, "snapshot_date", "left").groupBy("snapshot_date")
+            .agg(appended("metrics").alias("rows_appended"), appended("rejects").alias("rejects_appended"))
+            .select(F.lit(run_id).alias("run_id"), "snapshot_date", "rows_appended", "rejects_appended"))
+
+
 def _sql_literal(value, dtype: T.DataType) -> str:
     if isinstance(dtype, T.DateType):
         return f"DATE'{value.isoformat()}'"
