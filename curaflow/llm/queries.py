@@ -6,8 +6,8 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from curaflow.llm import (decontamination, exact_dedup, html_text, line_dedup, mixing, near_dedup, quality, sharding,
-                          token_counts, toxicity)
+from curaflow.llm import (decontamination, exact_dedup, html_text, line_dedup, mixing, near_dedup, pair_codec, quality,
+                          sharding, source_divergence, token_counts, toxicity)
 from curaflow.llm.common import text_of
 
 
@@ -84,3 +84,20 @@ def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The documents that hold a benchmark question, and which one."""
     return decontamination.find_leaks(_table(spark, tables_dir, "documents", "doc_id", "text"),
                                       _table(spark, tables_dir, "benchmark"))
+
+
+def pair_codes(spark: SparkSession, tables_dir: str, vocabulary: str | None = None) -> DataFrame:
+    """How many byte-pair tokens each document has, with a digest of their ids and of the text decoded from them.
+
+    The vocabulary is ``word_bpe_49k.json`` in the folder TOKENIZER_DIR unless a path is given.
+    """
+    docs = _table(spark, tables_dir, "documents", "doc_id", "text")
+    coded = pair_codec.encode_and_decode(docs, vocabulary or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    return coded.select("doc_id", F.size("token_ids").cast("long").alias("n_tokens"),
+                        F.sha2(F.array_join(F.col("token_ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
+                        F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def source_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How much the sources of each language differ from each other, and which terms set each of them apart."""
+    return source_divergence.source_divergences(_table(spark, tables_dir, "documents", "text", "lang", "source"))
