@@ -18,8 +18,3 @@ def whole_number(c: Column, bits: int = 64) -> Column:
     target = {64: "bigint", 32: "int"}[bits]
     t = trim_ws(c)
     return F.when(t.rlike(WHOLE_NUMBER), t.try_cast(target))
-
-
-def non_negative(c: Column) -> Column:
-    """The value when it is at least 0, else NULL."""
-    return F.when(c >= 0, c)

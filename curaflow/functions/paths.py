@@ -35,12 +35,6 @@ def folder_date(path: Column, root: str = "bronze/batch/") -> Column:
     return F.when(segment.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"), strict_iso_date(segment))
 
 
-def folder_text(path: Column, root: str = "bronze/batch/") -> Column:
-    """The raw folder segment after ``root``, as text (NULL when ``root`` is absent)."""
-    segment = F.regexp_extract(path, "(?:^|/)" + _regex_quote(root) + r"([^/]*)", 1)
-    return F.when(path.contains(root), segment)
-
-
 def source_stem(path: Column) -> Column:
     """File name after the last slash without its ``.jsonl`` / ``.jsonl.gz`` ending."""
     name = F.regexp_extract(path, r"([^/]*)$", 1)

@@ -23,13 +23,3 @@ def trim_ws(c: Column) -> Column:
 def blank_to_null(c: Column) -> Column:
     """NULL for an empty string, the value otherwise."""
     return F.nullif(c, F.lit(""))
-
-
-def trimmed_or_null(c: Column) -> Column:
-    """Trimmed text, NULL when nothing is left."""
-    return blank_to_null(trim_ws(c))
-
-
-def starts_with_fac(c: Column) -> Column:
-    """True when the text starts with FAC in any letter case; NULL for NULL."""
-    return F.upper(c).startswith("FAC")

@@ -25,6 +25,7 @@ from curaflow.operators import state_report as SR
 from curaflow.plans import curated_load as CL
 from curaflow.plans import expiry_sweep as ES
 from curaflow.plans import landing as LP
+from curaflow.plans import repair, report_backlog
 from curaflow.plans import state_report_run as RR
 from curaflow.session import scratch_path
 from curaflow.sinks.fs import join_path
@@ -203,7 +204,7 @@ def state_report_run(spark: SparkSession, tables_dir: str) -> DataFrame:
     root = scratch_path(spark, "state_report_run")
     counts = join_path(root, "state_counts")
     rejects = join_path(root, "state_rejects")
-    write_partitioned_parquet(_t(spark, tables_dir, "state_counts"), counts, partition_by="run_ts")
+    write_partitioned_parquet(_t(spark, tables_dir, "state_counts"), counts)
     write_partitioned_parquet(_t(spark, tables_dir, "state_rejects"), rejects, partition_by="run_ts")
     return RR.run_state_report(spark, _bronze(spark, tables_dir), _states(spark, tables_dir), counts, rejects,
                                join_path(root, "exports"), AS_OF, strict=False)
@@ -278,6 +279,19 @@ def refresh_state_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
                                    REFRESH_DATES, AS_OF)
 
 
+def repair_stale_dates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    paths = [_copy_table(spark, _t(spark, tables_dir, name), name, "snapshot_date")
+             for name in ("curated_metrics", "metric_rejects", "state_counts")]
+    return repair.repair_stale_dates(spark, _bronze(spark, tables_dir), _states(spark, tables_dir), *paths, AS_OF)
+
+
+def report_workflow(spark: SparkSession, tables_dir: str) -> DataFrame:
+    root = scratch_path(spark, "report_workflow")
+    return report_backlog.run_report_backlog(
+        spark, _t(spark, tables_dir, "file_arrivals"), _bronze(spark, tables_dir), _states(spark, tables_dir),
+        join_path(root, "production"), join_path(root, "alerts"), AS_OF)
+
+
 # ---------------------------------------------------------------- expiry sweep
 
 def expiring_accreditations(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -285,7 +299,7 @@ def expiring_accreditations(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return X.quarantine(_lines(spark, tables_dir), AS_OF)
+    return ES.run_quarantine(spark, _lines(spark, tables_dir), scratch_path(spark, "quarantine"), AS_OF)
 
 
 def expiry_sweep(spark: SparkSession, tables_dir: str) -> DataFrame:

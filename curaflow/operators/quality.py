@@ -131,7 +131,7 @@ def schema_drift_report(lines: DataFrame) -> DataFrame:
         value = J.field(F.col("v"), name)
         schema = F.schema_of_variant(value)
         if declared == "INTEGER":
-            ok = schema.isin("BIGINT", "INT", "SMALLINT", "TINYINT") | schema.rlike(r"^DECIMAL\([0-9]+,0\)$")
+            ok = (J.kind(value) == "NUMBER") & J.scalar_text(value).rlike("^-?[0-9]+$")
         else:
             ok = J.kind(value) == declared
         issue = (F.when(value.isNull(), F.lit("missing"))

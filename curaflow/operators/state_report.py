@@ -19,6 +19,7 @@ from __future__ import annotations
 
 import datetime as _dt
 import secrets
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -98,10 +99,10 @@ def valid_state_rows(bronze: DataFrame, states: DataFrame) -> DataFrame:
     return with_state_columns(bronze, states).filter(state_valid())
 
 
-def facility_flags(bronze: DataFrame, states: DataFrame, as_of: str | _dt.date) -> DataFrame:
-    """One row per valid (state, snapshot, facility) with ``has_current`` 1 or 0."""
+def facility_flags(bronze: DataFrame, states: DataFrame, as_of: str | _dt.date, by: Sequence[str] = ()) -> DataFrame:
+    """One row per valid (state, snapshot, facility) with ``has_current`` 1 or 0, also ``by`` further columns."""
     valid = valid_state_rows(bronze, states)
-    return valid.groupBy("state_name", "state", "snapshot", "uid").agg(
+    return valid.groupBy("state_name", "state", "snapshot", "uid", *by).agg(
         F.max(current_flag(as_of).cast("int")).alias("has_current")
     )
 
@@ -114,7 +115,11 @@ def accredited_per_state(bronze: DataFrame, states: DataFrame, as_of: str | _dt.
     snapshot forms its own group.  Two aggregation steps, each partial before
     its shuffle: facilities per group, then their sum.
     """
-    per_facility = facility_flags(bronze, states, as_of)
+    return count_accredited(facility_flags(bronze, states, as_of), run_ts or make_run_id())
+
+
+def count_accredited(per_facility: DataFrame, run_ts: str) -> DataFrame:
+    """The accredited facilities per state and snapshot, from one row per facility."""
     counts = per_facility.groupBy("state_name", "state", "snapshot").agg(
         F.sum("has_current").cast("bigint").alias("facilities_currently_accredited")
     )
@@ -123,13 +128,13 @@ def accredited_per_state(bronze: DataFrame, states: DataFrame, as_of: str | _dt.
         F.col("state").alias("state_code"),
         "facilities_currently_accredited",
         F.col("snapshot").alias("snapshot_date"),
-        F.lit(run_ts or make_run_id()).alias("run_ts"),
+        F.lit(run_ts).alias("run_ts"),
     )
 
 
 def state_rule_rejects(bronze: DataFrame, states: DataFrame, strict: bool = False,
-                       run_ts: str | None = None) -> DataFrame:
-    """Distinct (id, state, snapshot, first failing reason) of rows failing the rules."""
+                       run_ts: str | None = None, by: Sequence[str] = ()) -> DataFrame:
+    """Distinct (id, state, snapshot, first failing reason) of rows failing the rules, also ``by`` further columns."""
     df = with_state_columns(bronze, states)
     cols = {"id": F.col("rid"), "name": F.col("name"), "count": F.col("count"), "state": F.col("state")}
     rule_set = R.state_rules(cols, F.col("state_name").isNotNull(), strict=strict)
@@ -138,7 +143,7 @@ def state_rule_rejects(bronze: DataFrame, states: DataFrame, strict: bool = Fals
         F.col("state").alias("state_code"),
         F.col("rid").alias("facility_id"),
         R.first_reason(rule_set).alias("reject_reason"),
-        F.col("snapshot").alias("snapshot_date"),
+        F.col("snapshot").alias("snapshot_date"), *by,
     )
     # state_name depends only on state_code, so it can ride along in the distinct.
     return rejected.distinct().withColumn("run_ts", F.lit(run_ts or make_run_id()))

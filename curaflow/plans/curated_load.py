@@ -18,7 +18,7 @@ from pyspark.sql import types as T
 
 from curaflow.operators import curated as C
 from curaflow.sinks.fs import path_exists
-from curaflow.sinks.tables import append_rows, overwrite_partitions, write_partitioned_parquet
+from curaflow.sinks.tables import append_rows, overwrite_partitions
 from curaflow.sources.schemas import CURATED_LOADS, CURATED_METRICS, METRIC_REJECTS
 from curaflow.sources.tables import read_parquet_table
 
@@ -31,12 +31,6 @@ def _only_dates(df: DataFrame, dates: list) -> DataFrame:
     return df.where(F.col("snapshot_date").isin(dates)) if dates else df.limit(0)
 
 
-def load_curated(bronze: DataFrame, metrics_path: str, rejects_path: str) -> None:
-    """Initial load: write the curated table and its rejects."""
-    write_partitioned_parquet(C.facility_metrics(bronze), metrics_path)
-    write_partitioned_parquet(C.facility_rejects(bronze), rejects_path)
-
-
 def append_new_snapshots(spark: SparkSession, bronze: DataFrame, metrics_path: str) -> DataFrame:
     """Append curated rows for the snapshot dates the table lacks; return them."""
     current = read_parquet_table(spark, metrics_path, CURATED_METRICS)
@@ -113,6 +107,15 @@ def clear_partitions(spark: SparkSession, path: str, schema: T.StructType, colum
         spark.sql(f"DROP TABLE IF EXISTS {name}")
 
 
+def replace_dates(spark: SparkSession, rows: DataFrame, path: str, schema: T.StructType, dates: list) -> None:
+    """Replace the ``dates`` of a table partitioned by ``snapshot_date`` with ``rows``; a date without rows ends empty."""
+    staged = rows.where(F.col("snapshot_date").isin(dates)).checkpoint()  # pins the new rows before their target changes
+    filled = set(_dates_of(staged))
+    if filled:
+        overwrite_partitions(staged, path)
+    clear_partitions(spark, path, schema, "snapshot_date", [d for d in dates if d not in filled])
+
+
 def refresh_snapshots(spark: SparkSession, bronze: DataFrame, metrics_path: str, rejects_path: str,
                       dates: list[_dt.date]) -> DataFrame:
     """Rebuild the chosen dates of the curated and rejects tables from bronze.
@@ -125,11 +128,7 @@ def refresh_snapshots(spark: SparkSession, bronze: DataFrame, metrics_path: str,
         (metrics_path, CURATED_METRICS, C.facility_metrics(chosen)),
         (rejects_path, METRIC_REJECTS, C.facility_rejects(chosen)),
     ):
-        staged = rows.checkpoint()  # pins the new rows before their target changes
-        filled = set(_dates_of(staged))
-        if filled:
-            overwrite_partitions(staged, path)
-        clear_partitions(spark, path, schema, "snapshot_date", [d for d in dates if d not in filled])
+        replace_dates(spark, rows, path, schema, dates)
     return read_parquet_table(spark, metrics_path, CURATED_METRICS)
 
 

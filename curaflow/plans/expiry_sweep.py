@@ -2,7 +2,7 @@
 
 Layout under ``out_root``:
 
-* ``expiring_csv/run_date=<d>/``      the expiring rows as UTF-8 CSV with a header
+* ``expiring_csv/run_date=<d>/``      the expiring rows as one UTF-8 CSV with a header
 * ``expiring_parquet/run_date=<d>/``  the same rows as Snappy Parquet
 * ``quarantine/snapshot_date=<s>/source_key=<file>/``  NDJSON rejects per file
 
@@ -16,7 +16,7 @@ from __future__ import annotations
 import datetime as _dt
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -25,6 +25,7 @@ from curaflow.operators.state_report import parse_day
 from curaflow.session import scratch_path
 from curaflow.sinks.fs import join_path, path_exists
 from curaflow.sources.landing import list_input_files
+from curaflow.sources.schemas import QUARANTINE
 
 SUMMARY = T.StructType([
     T.StructField("processed_files", T.LongType()),
@@ -36,12 +37,16 @@ SUMMARY = T.StructType([
 ])
 
 
-def write_expiring(expiring: DataFrame, out_root: str, as_of: _dt.date, single_file: bool = False):
-    """CSV and Parquet copies of the expiring rows under ``run_date=<as_of>/``."""
+def write_expiring(expiring: DataFrame, out_root: str, as_of: _dt.date, single_file: bool = True):
+    """CSV and Parquet copies of the expiring rows under ``run_date=<as_of>/``.
+
+    The report is one CSV file, so one task writes it; the rows are chosen in parallel before that.
+    Without ``single_file`` every task writes its own part.
+    """
     run = f"run_date={as_of.isoformat()}"
     csv_path = join_path(out_root, "expiring_csv", run)
     pq_path = join_path(out_root, "expiring_parquet", run)
-    csv_df = expiring.coalesce(1) if single_file else expiring
+    csv_df = expiring.repartition(1) if single_file else expiring
     (csv_df.write.mode("overwrite").option("header", "true").option("encoding", "UTF-8")
      .option("quote", '"').option("escape", '"').option("emptyValue", "").option("nullValue", "")
      .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false")
@@ -60,6 +65,12 @@ def write_quarantine(quarantined: DataFrame, out_root: str) -> str:
     return path
 
 
+def run_quarantine(spark: SparkSession, lines: DataFrame, out_root: str, as_of: str | _dt.date) -> DataFrame:
+    """Write the quarantine of the given lines, and return what was written."""
+    path = write_quarantine(X.quarantine(lines, as_of), out_root)
+    return spark.read.schema(QUARANTINE).json(path).select(*QUARANTINE.names)
+
+
 def clear_corrected_files(spark: SparkSession, out_root: str, read: DataFrame, quarantined: DataFrame) -> None:
     """Empty the quarantine of files that were read again and have no rejects any more."""
     path = join_path(out_root, "quarantine")
@@ -82,7 +93,7 @@ def clear_corrected_files(spark: SparkSession, out_root: str, read: DataFrame, q
 
 
 def run_expiry_sweep(spark: SparkSession, lines: DataFrame, out_root: str, as_of: str | _dt.date,
-                     window_days: int = 180, single_csv: bool = False) -> DataFrame:
+                     window_days: int = 180, single_csv: bool = True) -> DataFrame:
     """Run the whole sweep and return its one-row summary."""
     day = parse_day(as_of)
     files = list_input_files(lines, day)
@@ -93,13 +104,14 @@ def run_expiry_sweep(spark: SparkSession, lines: DataFrame, out_root: str, as_of
         return spark.createDataFrame([(0, 0, 0, [], None, None)], SUMMARY)
 
     staged = scratch_path(spark, "sweep-events")
-    parsed = X.sweep_events(lines, day)
-    parsed.write.parquet(staged)
+    parsed, seen = X.sweep_events(lines, day), Observation()
+    # Counted while the events are written, so that nothing is read again for it.
+    parsed.observe(seen, F.count_if(X.is_expiring(day, window_days)).alias("expiring"),
+                   F.count_if(X.is_quarantined()).alias("rejected")).write.parquet(staged)
+    n_expiring, n_rejected = seen.get["expiring"], seen.get["rejected"]
     events = spark.read.schema(parsed.schema).parquet(staged)
     expiring = X.expiring_from_events(events, day, window_days)
     quarantined = X.quarantine_from_events(events)
-    n_expiring = expiring.count()
-    n_rejected = quarantined.count()
     csv_key = pq_path = None
     if n_expiring or path_exists(spark, join_path(out_root, "expiring_parquet", f"run_date={day.isoformat()}")):
         csv_key, pq_path = write_expiring(expiring, out_root, day, single_file=single_csv)

@@ -8,9 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from curaflow.operators import state_report as SR
-from curaflow.plans.curated_load import clear_partitions
+from curaflow.plans.curated_load import replace_dates
 from curaflow.sinks.fs import join_path
-from curaflow.sinks.tables import overwrite_partitions
 from curaflow.sources.schemas import BRONZE_RECORD, RECORD_FIELDS, STATE_COUNTS
 from curaflow.sources.tables import read_parquet_table
 
@@ -52,15 +51,11 @@ def refresh_state_counts(spark: SparkSession, counts_path: str, bronze: DataFram
                          dates: list[_dt.date], as_of: str | _dt.date, run_ts: str | None = None) -> DataFrame:
     """Replace the stored counts of the chosen dates with a recount under one new run id.
 
-    The stored table here is partitioned by ``snapshot_date`` (ISO text), so
-    only the chosen dates' partitions are rewritten; a chosen date without a
+    The table is the one that report runs append to. It is partitioned by ``snapshot_date``
+    (ISO text), so only the chosen dates' partitions are rewritten; a chosen date without a
     recount row is cleared.
     """
     texts = [d.isoformat() for d in dates]
     recount = SR.accredited_per_state(bronze.where(F.col("snapshot_date").isin(dates)), states, as_of, run_ts=run_ts or SR.make_run_id())
-    chosen = recount.where(F.col("snapshot_date").isin(texts)).checkpoint()
-    filled = {r["snapshot_date"] for r in chosen.select("snapshot_date").distinct().collect()}
-    if filled:
-        overwrite_partitions(chosen, counts_path)
-    clear_partitions(spark, counts_path, STATE_COUNTS, "snapshot_date", [t for t in texts if t not in filled])
+    replace_dates(spark, recount, counts_path, STATE_COUNTS, texts)
     return read_parquet_table(spark, counts_path, STATE_COUNTS)

@@ -16,10 +16,10 @@ def write_partitioned_parquet(df: DataFrame, path: str, partition_by: str = "sna
 
 def append_rows(df: DataFrame, path: str, partition_by: str | None = "snapshot_date") -> None:
     """Append rows to a Parquet table (creating it when missing)."""
-    writer = df.write.mode("append").option("compression", "snappy")
     if partition_by:
-        writer = writer.partitionBy(partition_by)
-    writer.parquet(path)
+        write_partitioned_parquet(df, path, partition_by, mode="append")
+    else:
+        df.write.mode("append").option("compression", "snappy").parquet(path)
 
 
 def overwrite_partitions(df: DataFrame, path: str, partition_by: str = "snapshot_date") -> None:

@@ -4,13 +4,14 @@ from __future__ import annotations
 
 import datetime as _dt
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from curaflow.functions import jsonline as J
 from curaflow.functions.paths import (folder_date, is_line_file, snapshot_from_path,
                                       source_stem)
 from curaflow.functions.text import trim_ws
+from curaflow.sinks.fs import child_folders, join_path
 from curaflow.sources.schemas import FACILITY_RECORDS
 
 _DATE_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
@@ -47,12 +48,17 @@ def parse_bronze_records(lines: DataFrame) -> DataFrame:
     Empty and whitespace-only lines give no row; a line that is not exactly
     one JSON object gives a row whose data columns are all NULL.
     """
+    return parse_judged_records(lines).drop("malformed")
+
+
+def parse_judged_records(lines: DataFrame) -> DataFrame:
+    """The rows of ``parse_bronze_records``, with ``malformed`` true for lines that are no record."""
     path = F.col("source_file")
     kept = lines.where(is_line_file(path) & (trim_ws(F.col("line")) != ""))
     parsed = J.parse_lines(kept, "line", "v")
     v = F.col("v")
     fields = parsed.select(
-        "source_file", "line_no",
+        "source_file", "line_no", v.isNull().alias("malformed"),
         *[J.field(v, n).alias(f"f_{n}") for n in
           ("facility_id", "facility_name", "location", "employee_count", "services", "labs",
            "accreditations", "snapshot_date")],
@@ -78,6 +84,7 @@ def parse_bronze_records(lines: DataFrame) -> DataFrame:
         F.when(snap_text.rlike(_DATE_TEXT), F.try_to_date(snap_text, "yyyy-MM-dd")).alias("snapshot_date"),
         "source_file",
         F.col("line_no").cast("bigint").alias("line_no"),
+        "malformed",
     )
     return out
 
@@ -98,13 +105,16 @@ def scan_snapshot_range(bronze: DataFrame, start: str | _dt.date, end: str | _dt
         F.col("folder_date").between(F.lit(s), F.lit(e)))
 
 
-def snapshot_folders(root: str, start: str | _dt.date, end: str | _dt.date) -> list[str]:
-    """The ``<root>/<YYYY-MM-DD>`` folder paths of every day in ``[start, end]``.
+def snapshot_folders(spark: SparkSession, batch: str, start: str | _dt.date, end: str | _dt.date) -> list[str]:
+    """The folders right below ``batch`` that are named after a real day in ``[start, end]``.
 
     Passing only these folders to a reader is what keeps a date-range scan
     from listing or reading any other day.
     """
-    s = start if isinstance(start, _dt.date) else _dt.date.fromisoformat(start)
-    e = end if isinstance(end, _dt.date) else _dt.date.fromisoformat(end)
-    days = (e - s).days
-    return [f"{root.rstrip('/')}/{(s + _dt.timedelta(days=i)).isoformat()}" for i in range(days + 1)]
+    def day(name: str) -> str:
+        try:
+            return name if _dt.date.fromisoformat(name).isoformat() == name else ""
+        except ValueError:
+            return ""
+
+    return [join_path(batch, name) for name in child_folders(spark, batch) if str(start) <= day(name) <= str(end)]

@@ -7,6 +7,7 @@ effect is idempotent, so a batch replayed after a failure changes nothing:
 
 * curated upsert: per-key ``min`` of the preference order is idempotent
 * first write: a date already in the target is skipped
+* live state counts: merging facilities is idempotent, and counts are replaced
 * expiry stream: each batch writes its own ``batch_id=<n>`` folder, overwritten on replay
 * arrival trigger: the run id is derived from the batch, and a run already stored is skipped
 """
@@ -21,12 +22,16 @@ from pyspark.sql import functions as F
 
 from curaflow.operators import curated as C
 from curaflow.operators import expiry as X
+from curaflow.operators import state_report as SR
 from curaflow.operators.arrivals import accepted
+from curaflow.operators.state_report import parse_day
 from curaflow.plans.state_report_run import run_state_report
 from curaflow.sinks.fs import join_path, path_exists
 from curaflow.sinks.tables import append_rows, overwrite_partitions
+from curaflow.sources.landing import parse_bronze_records
+from curaflow.sources.ndjson import stream_ndjson_lines
 from curaflow.sources.schemas import (CURATED_METRICS, EXPIRING, FACILITY_RECORDS, FILE_ARRIVALS,
-                                      LANDING_LINES, STATE_COUNTS)
+                                      STATE_COUNTS)
 from curaflow.sources.tables import read_parquet_table
 
 
@@ -100,12 +105,11 @@ def expiry_batch(batch: DataFrame, batch_id: int, out_root: str, as_of: _dt.date
      .json(join_path(out_root, "quarantine", tag)))
 
 
-def stream_expiry_sweep(spark: SparkSession, source_dir: str, out_root: str, checkpoint: str,
-                        as_of: str | _dt.date, window_days: int = 180, max_files: int = 1) -> DataFrame:
-    """Expiring rows and quarantine per arriving batch of landed lines; returns all expiring rows."""
-    day = as_of if isinstance(as_of, _dt.date) else _dt.date.fromisoformat(as_of)
-    stream = _file_stream(spark, source_dir, LANDING_LINES, max_files)
-    writer = stream.writeStream.foreachBatch(
+def stream_expiry_sweep(spark: SparkSession, root: str, out_root: str, checkpoint: str,
+                        as_of: str | _dt.date, window_days: int = 180, max_files: int = 1000) -> DataFrame:
+    """Expiring rows and quarantine per batch of raw files that land below ``root``; returns all expiring rows."""
+    day = parse_day(as_of)
+    writer = stream_ndjson_lines(spark, root, max_files).writeStream.foreachBatch(
         lambda df, bid: expiry_batch(df, bid, out_root, day, window_days))
     _run(writer, checkpoint)
     path = join_path(out_root, "expiring")
@@ -114,6 +118,36 @@ def stream_expiry_sweep(spark: SparkSession, source_dir: str, out_root: str, che
     return spark.read.schema(EXPIRING).parquet(path).select(*[f.name for f in EXPIRING.fields])
 
 
+def live_counts_batch(spark: SparkSession, lines: DataFrame, states: DataFrame, flags_path: str, counts_path: str,
+                      as_of: _dt.date) -> None:
+    """Correct the stored counts of the snapshots that a batch of landed lines has facilities for.
+
+    ``flags_path`` remembers each counted facility and whether it is accredited, so a facility that
+    several files name counts once.  Merging is idempotent, and the counts follow from the
+    merged facilities, so a batch can be replayed after a stop at any point.
+    """
+    new = SR.facility_flags(parse_bronze_records(lines), states, as_of).checkpoint()
+    days = [r["snapshot"] for r in new.select("snapshot").distinct().collect()]
+    if not days:
+        return
+    touched = F.col("snapshot").isin([d for d in days if d]) | (F.col("snapshot").isNull() & F.lit(None in days))
+    known = read_parquet_table(spark, flags_path, new.schema).where(touched)
+    merged = (known.unionByName(new).groupBy("state_name", "state", "snapshot", "uid")
+              .agg(F.max("has_current").alias("has_current")).checkpoint())
+    overwrite_partitions(merged, flags_path, partition_by="snapshot")
+    overwrite_partitions(SR.count_accredited(merged, SR.make_run_id()), counts_path)
+
+
+def live_state_counts(spark: SparkSession, root: str, states: DataFrame, flags_path: str, counts_path: str, checkpoint: str,
+                      as_of: str | _dt.date, max_files: int = 1000) -> DataFrame:
+    """Keep the accredited facilities per state current while raw files land; returns the final table."""
+    day = parse_day(as_of)
+    writer = stream_ndjson_lines(spark, root, max_files).writeStream.foreachBatch(
+        lambda df, _: live_counts_batch(spark, df, states, flags_path, counts_path, day))
+    _run(writer, checkpoint)
+    return read_parquet_table(spark, counts_path, STATE_COUNTS)
+
+
 def batch_run_id(batch: DataFrame, checkpoint: str, batch_id: int) -> str | None:
     """A repeatable run id for a batch: its latest accepted event time and a hash of the batch."""
     row = batch.where(accepted(F.col("event_name"), F.col("object_key"))).agg(

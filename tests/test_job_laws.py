@@ -81,7 +81,7 @@ def test_strict_rejects_law(spark):
 def test_state_report_rerun_strict_adds_nothing(spark, tmp_out):
     bronze, states = small(spark, "facility_records"), small(spark, "us_states")
     counts, rejects = os.path.join(tmp_out, "c"), os.path.join(tmp_out, "r")
-    write_partitioned_parquet(small(spark, "state_counts"), counts, partition_by="run_ts")
+    write_partitioned_parquet(small(spark, "state_counts"), counts)
     write_partitioned_parquet(small(spark, "state_rejects"), rejects, partition_by="run_ts")
     first = RR.run_state_report(spark, bronze, states, counts, rejects, os.path.join(tmp_out, "x"), AS_OF,
                                 strict=True, run_ts="2025-08-13-00-00-00-aaaaaa").first()
@@ -121,7 +121,7 @@ def test_stream_upsert_restart_and_replay(spark, tmp_out):
 def test_arrival_stream_replay_appends_nothing(spark, tmp_out):
     bronze, states = small(spark, "facility_records"), small(spark, "us_states")
     counts, rejects = os.path.join(tmp_out, "c"), os.path.join(tmp_out, "r")
-    write_partitioned_parquet(small(spark, "state_counts"), counts, partition_by="run_ts")
+    write_partitioned_parquet(small(spark, "state_counts"), counts)
     write_partitioned_parquet(small(spark, "state_rejects"), rejects, partition_by="run_ts")
     arrivals = os.path.join(tmp_out, "arrivals")
     small(spark, "file_arrivals").repartition(4).write.parquet(arrivals)

@@ -1,29 +1,29 @@
 """Raw NDJSON files: line numbers of plain, gzip and split files, and tolerant records."""
 
 import gzip
+import io
 import json
 
 from curaflow.sources.ndjson import read_bronze_json, read_ndjson_lines
 
 
-def test_line_numbers_do_not_depend_on_splits(spark, tmp_path):
-    # Made-up lines, some empty or blank or repeated.
-    texts = {"a.jsonl": [f'{{"n": {n}, "t": "ü"}}' for n in range(900)] + ["", "  ", "  "],
-             "b c.jsonl": ["only"], "d.jsonl.gz": [f"line {n}" for n in range(50)], "skipped.txt": ["no"]}
-    folder = tmp_path / "batch" / "2025-08-10"
-    folder.mkdir(parents=True)
-    for name, lines in texts.items():
-        data = "".join(f"{line}\n" for line in lines).encode()
-        (folder / name).write_bytes(gzip.compress(data) if name.endswith(".gz") else data)
+def test_lines_are_exact_however_files_are_read(spark, tmp_path):
+    # Made-up lines: empty, blank and repeated ones, byte-order marks, and every kind of line end.
+    mark = chr(0xFEFF)
+    texts = {"batch/2025-08-10/a.jsonl": "".join(f'{{"n": {n}, "t": "ü"}}\n' for n in range(900)) + "\n  \n  \n",
+             "batch/manual upload/b c+d%20.jsonl": mark + "first\n" + mark + "second", "batch/d.jsonl.gz": "x\ry\r\n\nz\n",
+             "marked.jsonl.gz": mark + "{}\n", "ends.jsonl": "a\r\nb\rc\n\r\n", "empty.jsonl": "", "skipped.txt": "no\n"}
+    for name, text in texts.items():
+        path = tmp_path / name
+        path.parent.mkdir(parents=True, exist_ok=True)
+        path.write_bytes(gzip.compress(text.encode()) if name.endswith(".gz") else text.encode())
+    expected = sorted((name, k + 1, line) for name, text in texts.items() if name != "skipped.txt"
+                      for k, line in enumerate(io.StringIO(text, newline=None).read().split("\n")[:None if text[-1:] == "d" else -1]))
     before = spark.conf.get("spark.sql.files.maxPartitionBytes")
     try:
-        for size in (before, "3000"):
+        for size, whole in ((before, 1 << 20), ("3000", 0), ("3000", 100)):
             spark.conf.set("spark.sql.files.maxPartitionBytes", size)
-            found = {}
-            for row in read_ndjson_lines(spark, str(tmp_path)).collect():
-                found[row.source_file.rsplit("/", 1)[1].replace("%20", " "), row.line_no] = row.line
-            assert found == {(name, k + 1): line for name, lines in texts.items() if name != "skipped.txt"
-                             for k, line in enumerate(lines)}
+            assert sorted(map(tuple, read_ndjson_lines(spark, str(tmp_path), whole_bytes=whole).collect())) == expected
     finally:
         spark.conf.set("spark.sql.files.maxPartitionBytes", before)
 

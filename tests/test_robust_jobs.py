@@ -7,7 +7,7 @@ import os
 from pyspark.sql import functions as F
 
 from curaflow.functions.dates import iso_prefix_date, strict_iso_date
-from curaflow.functions.jsonline import parse_lines
+from curaflow.functions.jsonline import parse_lines, raw_text
 from curaflow.operators.history import expiring_trend
 from curaflow.plans.expiry_sweep import run_expiry_sweep
 from curaflow.plans.landing import land_ndjson_chunks
@@ -40,10 +40,11 @@ def test_dates_end_where_the_text_ends(spark):
 
 def test_a_line_is_one_strict_object(spark):
     # Made up: lines with text after the object, and a repeated key.
-    lines = ['{"a":1}', '{"a":1},1]', '{"a":1},"b":2}', '{"a":1} x', "[1]", '{"a":1,"a":2}', "", '{"a":1}}']
+    lines = ['{"a":1}', '{"a":1},1]', '{"a":1},"b":2}', '{"a":1} x', "[1]", '{"a":1,"a":2}', "", '{"a":1}}',
+             '{"a":1},"b":2', '{"a":1},{"b":2}', '{"a":412.50,"b":[1e3,-0.0],"c":"7 \\"8\\" , 9,"}', '{"a":01}', '{1:2}', '{"a":-}', '{"a":1 2}']
     rows = spark.createDataFrame([(k, text) for k, text in enumerate(lines)], "k int, line string")
-    found = parse_lines(rows, "line", "v").where("v is not null").select("k", F.to_json("v")).orderBy("k").collect()
-    assert [tuple(r) for r in found] == [(0, '{"a":1}'), (5, '{"a":2}')]
+    found = parse_lines(rows, "line", "v").where("v is not null").select("k", raw_text(F.col("v"))).orderBy("k").collect()
+    assert [tuple(r) for r in found] == [(0, '{"a":1}'), (5, '{"a":2}'), (10, lines[10])]
 
 
 def test_landed_files_hold_every_record(spark, tmp_out):
