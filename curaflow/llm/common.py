@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 
 from pyspark.sql import Column, DataFrame, functions as F
 
@@ -32,6 +32,26 @@ def other_columns(df: DataFrame, outputs: Iterable[str]) -> list[Column]:
     return [F.col(f"`{name}`") for name in df.columns if name.lower() not in taken]
 
 
+def unchanged(docs: DataFrame, taken: Iterable[str], work: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """The rows that ``work`` keeps or repeats, with the columns of ``docs`` as they were.
+
+    Columns that have one of the ``taken`` names, which ``work`` uses itself, get other names meanwhile.
+    """
+    taken = {name.lower() for name in taken}
+    names = {name: f"held {k}" for k, name in enumerate(docs.columns) if name.lower() in taken}
+    return work(docs.withColumnsRenamed(names)).select(*[F.col(f"`{names.get(name, name)}`").alias(name) for name in docs.columns])
+
+
+def without_places(items: str, gone: str) -> Column:
+    """The array column ``items`` without the places in ``gone``, which ascend from 0 and don't repeat.
+
+    What lies between two of them is taken as a whole, so the work grows with the length and not with its square.
+    """
+    begin = lambda k: F.when(k == 0, F.lit(0)).otherwise(F.get(F.col(gone), k - 1) + 1)
+    ends = F.concat(F.col(gone), F.array(F.size(items)))
+    return F.flatten(F.transform(ends, lambda end, k: F.slice(items, begin(k) + 1, end - begin(k))))
+
+
 def staged(df: DataFrame, name: str) -> DataFrame:
     """``df`` written once as Parquet below the cluster's checkpoint folder and read back.
 

@@ -8,6 +8,8 @@ question always stands for the same value in the document, and the other way rou
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, functions as F
 
 from curaflow.llm.common import staged, text_of
@@ -34,13 +36,18 @@ def plain_words(text: Column) -> Column:
     return F.array_remove(F.split(text, r"(?:[^\p{L}\p{N}.,]|(?<!\p{N})[.,]|[.,](?!\p{N}))+"), "")
 
 
-def _windows(texts: DataFrame, window: int, step: int) -> DataFrame:
-    """Rows of (id, place, gram): a hash of every ``step``-th window of template words."""
+def _windows(texts: DataFrame, lengths: list[int], whole_below: int = 0) -> DataFrame:
+    """Rows of (id, place, gram): a hash of every window of template words, for each of the ``lengths``.
+
+    Windows of fewer than ``whole_below`` words count only where they are the whole text.
+    """
+    def grams(length: int) -> Column:
+        fits = F.size("words") == length if length < whole_below else F.size("words") >= length
+        places = F.when(fits, F.sequence(F.lit(0), F.size("words") - length)).otherwise(F.array().cast("array<int>"))
+        return F.transform(places, lambda k: F.struct(k.alias("place"), F.xxhash64(F.slice("words", k + 1, length)).alias("gram")))
+
     words = texts.select("id", template_words(F.col("text")).alias("words"))
-    places = F.sequence(F.lit(0), F.greatest(F.size("words") - window, F.lit(0)), F.lit(step))
-    grams = F.transform(places, lambda k: F.when(F.size("words") > 0, F.xxhash64(F.slice("words", k + 1, window))))
-    return (words.select("id", F.posexplode(grams).alias("place", "gram"))
-            .select("id", (F.col("place") * step).alias("place"), "gram"))
+    return words.select("id", F.inline(F.concat(*map(grams, lengths)) if len(lengths) > 1 else grams(lengths[0])))
 
 
 def _fillings(texts: DataFrame, places: DataFrame, window: int) -> DataFrame:
@@ -52,24 +59,29 @@ def _fillings(texts: DataFrame, places: DataFrame, window: int) -> DataFrame:
             .where(F.col("pair.word").isin(NUMBER, NAME, UNIT)).select("id", "place", "slot", F.lower("pair.value").alias("value")))
 
 
-def find_leaks(docs: DataFrame, benchmark: DataFrame, window: int = 8, step: int = 3, least_share: float = 0.5,
+def find_leaks(docs: DataFrame, benchmark: DataFrame, window: int = 8, whole_below: int = 5, least_share: float = 0.5,
                text: str = "text", id_col: str = "doc_id", item_id: str = "item_id", item_text: str = "text") -> DataFrame:
     """Rows of (doc id, item id, ``share``): documents that hold a benchmark item.
 
-    ``share`` is the part of the item's windows of ``window`` words that the document has,
-    estimated from every ``step``-th window of the document; at least ``least_share`` counts
-    as a leak. An item shorter than a window has one window of all its words, which is found
-    only as a whole text. Null or empty texts hold nothing; rows without an id are left
-    out. Rows that share an id count as one document.
+    ``share`` is the part of the item's windows of ``window`` words that the document has; at
+    least ``least_share`` counts as a leak. An item shorter than a window has one window of all
+    its words, and is found wherever it stands. With fewer than ``whole_below`` words it is a common
+    phrase, and is found only as a whole text. Null or empty texts hold nothing, and an empty table
+    gives no rows; rows without an id are left out. Rows that share an id count as one document.
+    Other columns of either table are not read, whatever their names.
     """
     questions = benchmark.select(F.col(item_id).alias("id"), F.col(item_text).alias("text")).dropna()
     texts = docs.select(F.col(id_col).alias("id"), text_of(text).alias("text")).where("id is not null")
-    items = staged(_windows(questions, window, 1).dropna().toDF("item", "item_place", "gram"), "benchmark-windows")
+    sizes = F.least(F.size(template_words(F.col("text"))), F.lit(window)).alias("n")
+    lengths = sorted(r["n"] for r in questions.select(sizes).where("n > 0").distinct().collect()) or [window]
+    # An item has windows of one length only: the longest that it can fill.
+    found_at = [_windows(questions.where(F.least(F.size(template_words(F.col("text"))), F.lit(window)) == n), [n]) for n in lengths]
+    items = staged(reduce(DataFrame.unionByName, found_at).toDF("item", "item_place", "gram"), "benchmark-windows")
     totals = items.groupBy("item").agg(F.countDistinct("item_place").alias("windows"))
     # The benchmark is a fixed set of questions; Spark broadcasts its windows while they are small.
-    found = staged(_windows(texts, window, step).join(items, "gram").select("id", "place", "item", "item_place"), "leaked-windows")
+    found = staged(_windows(texts, lengths, whole_below).join(items, "gram").select("id", "place", "item", "item_place"), "leaked-windows")
     shares = (found.groupBy("id", "item").agg(F.countDistinct("item_place").alias("seen")).join(totals, "item")
-              .withColumn("share", F.least(F.col("seen") * step / F.col("windows"), F.lit(1.0)))
+              .withColumn("share", F.col("seen") / F.col("windows"))
               .where(F.col("share") >= least_share))
 
     met = found.join(shares.select("id", "item"), ["id", "item"], "left_semi")

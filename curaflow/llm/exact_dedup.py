@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, Window, functions as F
 
-from curaflow.llm.common import other_columns, staged, text_of
+from curaflow.llm.common import other_columns, staged, text_of, unchanged
 
 PREFIX_CHARS = 16
 
@@ -69,4 +69,4 @@ def content_groups(docs: DataFrame, text: str = "text", id_col: str = "doc_id",
 
 def drop_exact_copies(docs: DataFrame, **options) -> DataFrame:
     """One row per distinct text, with the columns of ``docs``."""
-    return content_groups(docs, **options).where("kept").select(*other_columns(docs, ["keep_id", "group_size", "kept"]))
+    return unchanged(docs, ["keep_id", "group_size", "kept"], lambda rows: content_groups(rows, **options).where("kept"))

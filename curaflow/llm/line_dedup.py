@@ -19,7 +19,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, functions as F
 
-from curaflow.llm.common import other_columns, staged, text_of
+from curaflow.llm.common import other_columns, staged, text_of, without_places
 from curaflow.llm.shingles import mix
 
 # Each line keeps the white space that ends it, so the lines joined are the text. Repeated marks end no sentence.
@@ -146,11 +146,12 @@ def drop_shared_passages(docs: DataFrame, rare_words: int = 10, text: str = "tex
             .join(hashed.select(F.col("id").alias("earlier"), F.col("lines").alias("earlier_lines")), "earlier")
             .select("id", "lines", "words", "earlier_lines"))
     gone = (both.mapInArrow(lambda batches: _align(batches, rare_words), "id bigint, place int")
-            .groupBy("id").agg(F.collect_set("place").alias("gone")))
-    kept = F.filter(F.split(F.col(f"`{text}`"), LINE_END), lambda line, k: ~F.array_contains("gone", k))
-    rows = docs.select(*other_columns(docs, ["removed_lines"]), F.col(id_col).cast("bigint").alias("__id"))
-    joined = rows.join(gone.withColumnRenamed("id", "__id"), "__id", "left")
-    shorter = F.when(F.col("gone").isNull(), F.col(f"`{text}`")).otherwise(F.array_join(kept, ""))
-    return joined.select(*(shorter.alias(c) if c.lower() == text.lower() else F.col(f"`{c}`")
+            .groupBy("id").agg(F.array_sort(F.collect_set("place")).alias("gone")))
+    others = other_columns(docs, [text, "removed_lines"])
+    rows = docs.select(F.struct(F.lit(None).alias("none"), *others).alias("row"), F.col(id_col).cast("bigint").alias("id"),
+                       F.col(f"`{text}`").alias("body"))
+    joined = rows.join(gone, "id", "left").withColumn("lines", F.when(F.col("gone").isNotNull(), F.split("body", LINE_END)))
+    shorter = F.coalesce(F.array_join(without_places("lines", "gone"), ""), "body")
+    return joined.select(*(shorter.alias(c) if c.lower() == text.lower() else F.col(f"row.`{c}`")
                            for c in docs.columns if c.lower() != "removed_lines"),
                          F.coalesce(F.size("gone"), F.lit(0)).alias("removed_lines"))

@@ -17,7 +17,7 @@ from dataclasses import dataclass
 import numpy as np
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
-from curaflow.llm.common import other_columns, word_count
+from curaflow.llm.common import other_columns, unchanged, word_count
 
 BLOCKS = 256
 PLAN_SCHEMA = "source_key string, block int, copies array<struct<shard: int, last_rank: bigint>>, source_size bigint, target double"
@@ -161,11 +161,15 @@ def _with_plan(sized: DataFrame, outputs: list[str], instances: dict[str, list[t
 def mix_sources(docs: DataFrame, id_col: str = "doc_id", seed: int = 17, **options) -> DataFrame:
     """The mixed corpus: one row per copy, with the columns of ``docs`` and ``mix_shard``.
 
-    Rows of one output shard stand together in a random order that reruns repeat.
+    Rows of one output shard stand together in a random order that reruns repeat. Other columns
+    pass unchanged, whatever their names; only an input column ``mix_shard`` is replaced.
     """
-    planned = plan_mix(docs, id_col=id_col, seed=seed, **options)
-    copies = planned.select(*other_columns(docs, ["mix_shard"]), F.posexplode("copies").alias("copy", "mix_shard"))
-    order = F.xxhash64(F.lit(seed + 2), F.col(id_col), F.col("copy"))
-    return (copies.withColumn("order", order).repartition("mix_shard", F.pmod("order", F.lit(64)))
-            .sortWithinPartitions("mix_shard", "order")
-            .select(*other_columns(docs, ["mix_shard"]), "mix_shard"))
+    def mixed(rows: DataFrame) -> DataFrame:
+        planned = plan_mix(rows, id_col=id_col, seed=seed, **options)
+        copies = planned.select(*other_columns(rows, ["mix_shard"]), F.posexplode("copies").alias("copy", "mix_shard"))
+        order = F.xxhash64(F.lit(seed + 2), F.col(id_col), F.col("copy"))
+        return (copies.withColumn("order", order).repartition("mix_shard", F.pmod("order", F.lit(64)))
+                .sortWithinPartitions("mix_shard", "order"))
+
+    kept = docs.select(*other_columns(docs, ["mix_shard"]), F.lit(None).cast("int").alias("mix_shard"))
+    return unchanged(kept, ["size", "source_size", "target", "copies", "copy", "order", "row", "source_key", "block", "rank"], mixed)

@@ -67,8 +67,10 @@ def train(docs: DataFrame, labels: DataFrame, text: str = "text", id_col: str =
     any labelled rows, the model has no opinion and scores every text one half.
     """
     known = labels.select(F.col(id_col).alias("id"), F.col(label).cast("double").alias("label")).dropna()
-    rows = (docs.select(F.col(id_col).alias("id"), text_measures(F.col(text)).alias("measures")).join(known, "id")
-            .orderBy(F.xxhash64("id"), "label").limit(most_rows).select("measures", "label").collect())
+    # At most most_rows ids and labels are broadcast, and only their texts are measured.
+    chosen = known.orderBy(F.xxhash64("id"), "label").limit(most_rows)
+    named = docs.select(F.col(id_col).alias("id"), F.col(text).alias("text")).join(F.broadcast(chosen), "id")
+    rows = named.select(text_measures(F.col("text")).alias("measures"), "label").collect()
     if not rows:
         return QualityModel([0.0] * (MEASURES + 1))
     measures = np.array([r.measures for r in rows])

@@ -23,9 +23,10 @@ def even_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """How many words of each document the mix takes, and what its source should give."""
+    """How many words of each document the mix takes, into which shards, and what its source should give."""
     planned = mixing.plan_mix(_table(spark, tables_dir, "documents", "doc_id", "text", "source"))
-    return planned.select("doc_id", "size", "source_size", "target", (F.col("size") * F.size("copies")).alias("taken"))
+    return planned.select("doc_id", "size", "source_size", "target", (F.col("size") * F.size("copies")).alias("taken"),
+                          F.col("copies").alias("shards"))
 
 
 def exact_copies(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -10,6 +10,7 @@ a boundary has to cut through them.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window, functions as F
@@ -91,7 +92,7 @@ def _shard_of(splitters: list[Key]) -> Column:
 
 
 def shard_evenly(docs: DataFrame, shards: int = 16, text: str = "text", id_col: str = "doc_id",
-                 part_bytes: int = 32 << 20) -> DataFrame:
+                 part_bytes: int = 32 << 20, order: Sequence[Column] = ()) -> DataFrame:
     """Every row of ``docs`` with ``size``, ``shard`` and ``slot``.
 
     ``size`` is the text's UTF-8 bytes plus 1; a null text has none. Shards run from 0 and
@@ -99,11 +100,15 @@ def shard_evenly(docs: DataFrame, shards: int = 16, text: str = "text", id_col:
     the same text and id always share a shard. An empty table gives no rows. Input columns
     named like an output are replaced.
 
+    ``order`` may give two bigint columns that sort the rows instead of the hashes of text and id. A shard is then
+    a stretch of that order, so that copies that were spread on purpose stay apart.
+
     A shard is written by several tasks, each with about ``part_bytes`` of it.
     """
     outputs = ["size", "shard", "slot"]
     size = (F.octet_length(text_of(text)) + F.lit(1)).cast("long")
-    hashes = [F.xxhash64(text_of(text)).alias("key1"), F.xxhash64(F.col(id_col)).alias("key2")]
+    keys = order or (F.xxhash64(text_of(text)), F.xxhash64(F.col(id_col)))
+    hashes = [key.alias(f"key{k}") for k, key in enumerate(keys, 1)]
     keys = staged(docs.select(*hashes, size.alias("size")), "shard-keys")
     splitters = find_splitters(keys, shards)
     total = keys.agg(F.sum("size")).first()[0] or 0

@@ -24,7 +24,6 @@ from curaflow.llm.linear import fit_logistic, sigmoid
 
 LETTERS = re.compile(r"[^\W\d_]{3,}")
 BEGINNINGS = (4, 5, 6, 7)
-MOST_HITS = 8
 KNOWN_WORDS = 500_000
 
 
@@ -68,7 +67,7 @@ class Voting:
             if votes:
                 fired.update(votes)
                 hits += 1
-        return sorted(fired) or [len(self.number)], min(hits, MOST_HITS)
+        return sorted(fired) or [len(self.number)], hits
 
 
 def mine_voters(labelled: DataFrame, most: int, support: int = 3, lift: float = 12.0) -> DataFrame:

@@ -169,6 +169,26 @@ def test_templates_find_questions_with_other_values(spark):
     assert decontamination.drop_leaks(rows, benchmark).count() == 5
 
 
+def test_short_questions_are_found_wherever_they_stand(spark):
+    rng = random.Random(9)
+    items = [prose(rng, n) for n in range(5, 13)] + ["ka lo mi"]
+    texts = [f"{prose(rng, before)} {item} {prose(rng, 20)}" for item in items for before in range(8)] + ["Ka, lo mi!"]
+    benchmark = spark.createDataFrame(list(enumerate(items)), "item_id int, text string")
+    found = decontamination.find_leaks(spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string"), benchmark)
+    assert sorted(map(tuple, found.collect())) == [(k, k // 8, 1.0) for k in range(64)] + [(72, 8, 1.0)]
+
+
+def test_long_texts_are_cut_in_one_pass(spark):
+    # Two equal pages and texts of 40,000 words or lines; made-up numbers that recur nowhere else.
+    words = " ".join(f"w{n}" for n in range(40_000))
+    pages = spark.createDataFrame([(k, "https://h.example/", words) for k in (1, 2)], "page_id int, url string, html string")
+    assert [r.text for r in html_text.extract_text(pages).collect()] == ["", ""]
+    lines = "\n".join(f"line {n} has a few more words than ten in all of it" for n in range(40_000))
+    docs = spark.createDataFrame([(1, lines), (2, lines)], "doc_id int, text string")
+    assert sorted(tuple(r) for r in line_dedup.drop_shared_passages(docs).select(F.length("text"), "removed_lines").collect()) == [
+        (0, 40_000), (len(lines), 0)]
+
+
 def test_shared_passages_go_from_the_later_document(spark, nothing):
     rng = random.Random(4)
     a, b, c, d = (prose(rng, 30) for _ in range(4))
@@ -203,6 +223,9 @@ def test_page_texts(spark):
         ("<nav><a>Menu</a></nav><article><header><h1>A &amp; B</h1></header><p>x <b>y</b>\n z<br>w<p>q</article><footer>f", "A & B x y z w q"),
         ("<article><p>in</p><div class='ad'>buy</div><script>if (a<b) '</p>'</script><section id=comments>no</section>&eacute;", "in é"),
         (f"<div>{words}</div><div>first</div>", "first"), (f"<div>{words}</div><div>second</div>", "second"),
+        ("<body class=\"no-sidebar\"><article>one", "one"), ("<body class='page has-sidebar'><main><h1 class=entry-header>T</h1>two", "T two"),
+        ("<form><div class='site-footer'><article>three</article></div>no</form>", "three"),
+        ("<article>four</article><div id=comments><article class=comment>no</article></div>", "four"),
         (None, ""), ("", ""), ("a < b", "a < b"), ("<p>cut <a href=\"/The", "cut"),
     ]
     rows = spark.createDataFrame([(k, "https://h.example/x", html, "old") for k, (html, _) in enumerate(pages)],
