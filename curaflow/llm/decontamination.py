@@ -80,12 +80,14 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, window: int = 8, whole_bel
     totals = items.groupBy("item").agg(F.countDistinct("item_place").alias("windows"))
     # The benchmark is a fixed set of questions; Spark broadcasts its windows while they are small.
     found = staged(_windows(texts, lengths, whole_below).join(items, "gram").select("id", "place", "item", "item_place"), "leaked-windows")
-    shares = (found.groupBy("id", "item").agg(F.countDistinct("item_place").alias("seen")).join(totals, "item")
+    # Written out, so that Spark knows how small these tables are before it joins texts with them.
+    shares = staged(found.groupBy("id", "item").agg(F.countDistinct("item_place").alias("seen")).join(totals, "item")
               .withColumn("share", F.col("seen") / F.col("windows"))
-              .where(F.col("share") >= least_share))
+              .where(F.col("share") >= least_share), "leak-shares")
 
     met = found.join(shares.select("id", "item"), ["id", "item"], "left_semi")
-    given = _fillings(texts, met.select("id", "place").distinct(), window).withColumnRenamed("value", "given")
+    holders = texts.join(shares, "id", "left_semi")
+    given = _fillings(holders, met.select("id", "place").distinct(), window).withColumnRenamed("value", "given")
     asked = _fillings(questions, items.select(F.col("item").alias("id"), F.col("item_place").alias("place")), window)
     slots = (met.join(given, ["id", "place"])
              .join(asked.toDF("item", "item_place", "slot", "asked"), ["item", "item_place", "slot"])
@@ -99,4 +101,5 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, window: int = 8, whole_bel
 
 def drop_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", **options) -> DataFrame:
     """The documents that hold no benchmark item. Rows without an id stay."""
-    return docs.join(find_leaks(docs, benchmark, id_col=id_col, **options).select(id_col).distinct(), id_col, "left_anti")
+    leaks = staged(find_leaks(docs, benchmark, id_col=id_col, **options).select(id_col).distinct(), "leaks")
+    return docs.join(leaks, id_col, "left_anti")
