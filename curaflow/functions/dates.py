@@ -22,7 +22,8 @@ from curaflow.functions.text import trim_ws
 # \z is the very end; $ would also match before a final line feed.
 DASHED = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 COMPACT = r"^[0-9]{8}\z"
-WEEK = r"^([0-9]{4})-W([0-9]{2})(-([0-9]))?\z|^([0-9]{4})W([0-9]{2})([0-9])?\z"
+# The ten characters have room for an hour after YYYYWww and one character between them.
+WEEK = r"(?s)^[0-9]{4}(?:-W[0-9]{2}(?:-[0-9])?|W[0-9]{2}(?:[0-9]?|.(?:[01][0-9]|2[0-3])))\z"
 
 
 def strict_iso_date(c: Column) -> Column:
@@ -33,7 +34,8 @@ def strict_iso_date(c: Column) -> Column:
 
 def _week_date(p: Column) -> Column:
     """ISO week date (already matched by ``WEEK``) as a calendar date, else NULL."""
-    q = F.regexp_replace(p, "-", "")  # YYYYWww or YYYYWwwD
+    dated = F.when(p.rlike(r"(?s)^.{4}W.{5}"), p.substr(1, 7)).otherwise(p)
+    q = F.regexp_replace(dated, "-", "")  # YYYYWww or YYYYWwwD
     year = q.substr(1, 4).try_cast("int")
     week = q.substr(6, 2).try_cast("int")
     day = F.when(F.length(q) == 8, q.substr(8, 1).try_cast("int")).otherwise(F.lit(1))

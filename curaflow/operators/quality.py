@@ -118,6 +118,12 @@ DECLARED_KINDS = {
 }
 
 
+def _declared_kind(value: F.Column, declared: str) -> F.Column:
+    """The JSON type of a value, found the short way where it is the declared one."""
+    fits = {"OBJECT": J.is_object(value), "ARRAY": J.elements(value).isNotNull()}.get(declared, F.lit(False))
+    return F.when(fits, F.lit(declared)).otherwise(J.kind(value))
+
+
 def schema_drift_report(lines: DataFrame) -> DataFrame:
     """Per file, field and issue: lines whose value is missing, null or mistyped.
 
@@ -126,18 +132,18 @@ def schema_drift_report(lines: DataFrame) -> DataFrame:
     """
     kept = lines.where(is_line_file(F.col("source_file")))
     parsed = J.parse_lines(kept.select("source_file", "line"), "line", "v").where(F.col("v").isNotNull())
+    # Values, then their kinds, then the issues, so that each is worked out once.
+    values = parsed.select("source_file", *[J.field(F.col("v"), name).alias(name) for name in DECLARED_KINDS])
+    kinds = values.select("source_file", J.scalar_text(F.col("employee_count")).alias("count_text"),
+                          *[_declared_kind(F.col(name), declared).alias(name) for name, declared in DECLARED_KINDS.items()])
     checks = []
     for name, declared in DECLARED_KINDS.items():
-        value = J.field(F.col("v"), name)
-        schema = F.schema_of_variant(value)
-        if declared == "INTEGER":
-            ok = (J.kind(value) == "NUMBER") & J.scalar_text(value).rlike("^-?[0-9]+$")
-        else:
-            ok = J.kind(value) == declared
-        issue = (F.when(value.isNull(), F.lit("missing"))
-                 .when(schema == "VOID", F.lit("null")).when(~ok, F.lit("wrong_type")))
+        found = F.col(name)
+        ok = found == declared if declared != "INTEGER" else (found == "NUMBER") & F.col("count_text").rlike("^-?[0-9]+$")
+        issue = (F.when(found.isNull(), F.lit("missing"))
+                 .when(found == "VOID", F.lit("null")).when(~ok, F.lit("wrong_type")))
         checks.append(F.struct(F.lit(name).alias("field"), issue.alias("issue")))
-    issues = parsed.select("source_file", F.inline(F.array(*checks)))
+    issues = kinds.select("source_file", F.inline(F.array(*checks)))
     return issues.where(F.col("issue").isNotNull()).groupBy("source_file", "field", "issue").agg(
         F.count("*").cast("bigint").alias("lines"))
 

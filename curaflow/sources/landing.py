@@ -39,7 +39,7 @@ def _text_field(v: Column) -> Column:
 
 def _struct_of(v: Column, schema) -> Column:
     fields = [_text_field(J.field(v, f.name)).alias(f.name) for f in schema.fields]
-    return F.when(J.kind(v) == "OBJECT", F.struct(*fields))
+    return F.when(J.is_object(v), F.struct(*fields))
 
 
 def parse_bronze_records(lines: DataFrame) -> DataFrame:
@@ -69,7 +69,7 @@ def parse_judged_records(lines: DataFrame) -> DataFrame:
 
     def lab(e: Column) -> Column:
         certs = F.transform(J.elements(J.field(e, "certifications")), _text_field)
-        return F.when(J.kind(e) == "OBJECT", F.struct(
+        return F.when(J.is_object(e), F.struct(
             _text_field(J.field(e, "lab_name")).alias("lab_name"), certs.alias("certifications")))
 
     out = fields.select(

@@ -46,7 +46,8 @@ def test_strict_date(spark):
 
 def test_prefix_date_known_forms(spark):
     values = ["2025-08-10junk", "20250901", "2025-W33-1", "2025W331", "2025-W33", "2020-W53-7",
-              "2025-W53-1", " 2025-09-01", "2025-09-01T10:00:00Z", "not-a-date", "2025-02-30", ""]
+              "2025-W53-1", " 2025-09-01", "2025-09-01T10:00:00Z", "not-a-date", "2025-02-30", "",
+              "2025W33T10", "2025W33123", "2025W33 24", "2025W331T1", "2025W33T", "20250813T", "2025-W33T1"]
     assert one_col(spark, values, iso_prefix_date) == [py_fromiso(v) for v in values]
 
 
