@@ -2,14 +2,17 @@
 
 A table key of ordinary MinHash banding needs its own hashes. Here two small collections
 of ``HALVES`` half keys are computed, and each pair of a first and a second half is the key
-of a table: 64 tables from 32 hashes. Two documents with a Jaccard similarity of 0.85
-share a table with a probability above 0.9999.
-
-Texts with equal sets are one class from the start. In each table, neighbours in a bucket,
-ordered by a further half key so that the most similar ones meet, are candidates if a
-sketch of 64 one-byte hashes finds them alike. Candidates form loose groups. Inside a
-group every document is compared with every other on its full set, within a task; a large
-group is dealt in blocks, and each pair of blocks is one piece of work.
+of a table: 100 tables from 40 hashes. Two documents with a Jaccard similarity of 0.85
+share a table and pass the comparison below with a probability above 0.99999.
+
+Texts with equal sets are one class from the start. Two classes of a bucket are candidates if a
+sketch of 64 one-byte hashes finds them alike. Neighbours, ordered by a further half key so that
+the most similar ones meet, are compared first, and candidates form loose groups. Most
+buckets then lie within one group. In the others, such as those of texts that share a long
+passage, all members of different groups are compared too.
+
+Inside a loose group every document is compared with every other on its full set, within a
+task. A large group or bucket is dealt in blocks, and each pair of blocks is one piece of work.
 """
 
 from __future__ import annotations
@@ -26,9 +29,10 @@ from curaflow.llm.common import other_columns, staged, unchanged
 from curaflow.llm.components import connected_components
 from curaflow.llm.shingles import mix, shingle_sets
 
-HALVES, HALF_HASHES, SKETCH = 8, 2, 64
+HALVES, HALF_HASHES, SKETCH = 10, 2, 64
 SIGNATURE = "id bigint, n_shingles int, set_hash string, first array<bigint>, second array<bigint>, sketch binary"
 BLOCK_SHINGLES = 100_000
+BLOCK_SKETCHES = 20_000
 
 
 def _signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -95,8 +99,37 @@ def _confirm(group: pd.DataFrame, similarity: float) -> pd.DataFrame:
     return pd.DataFrame({"a": ids[label[other]], "b": ids[other]})
 
 
-def _candidates(classes: DataFrame, similarity: float) -> DataFrame:
-    """Pairs of class ids that share a table bucket and have similar sketches."""
+def link_sketches(sketches: np.ndarray, groups: np.ndarray, least: int) -> list[tuple[int, int]]:
+    """Pairs of places that join all groups with sketches that agree in at least ``least`` places."""
+    columns, groups, links = np.ascontiguousarray(sketches.T), groups.copy(), []
+    for i in range(1, len(groups)):
+        same = np.zeros(i, np.uint8)
+        for column in columns:
+            same += column[:i] == column[i]
+        near = np.flatnonzero((same >= least) & (groups[:i] != groups[i]))
+        if len(near):
+            others, first = np.unique(groups[near], return_index=True)
+            links += [(int(near[k]), i) for k in first]
+            groups[np.isin(groups, others)] = groups[i]
+    return links
+
+
+def _link_bucket(members: pd.DataFrame, least: int) -> pd.DataFrame:
+    sketches = np.frombuffer(b"".join(members["sketch"]), np.uint8).reshape(-1, SKETCH)
+    ids = members["id"].to_numpy()
+    links = np.array(link_sketches(sketches, members["component"].to_numpy(), least), np.int64).reshape(-1, 2)
+    return pd.DataFrame({"a": ids[links[:, 0]], "b": ids[links[:, 1]]})
+
+
+def _pairs_of_blocks(rows: DataFrame, node: str) -> DataFrame:
+    """``rows`` once for each pair (low, high) of their group's ``blocks`` that the row's own block is part of."""
+    own = F.pmod(F.xxhash64(node), F.col("blocks")).cast("int")
+    return (rows.withColumn("own", own).withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+            .withColumns({"low": F.least("own", "other"), "high": F.greatest("own", "other")}).drop("own", "other", "blocks"))
+
+
+def _loose_groups(classes: DataFrame, similarity: float) -> DataFrame:
+    """``node`` and ``component`` of the classes that chains of candidates join."""
     def half(name: str, turn: int = 0) -> Column:
         return F.element_at(name, (F.col("i" if name == "first" else "j") + turn) % HALVES + 1)
 
@@ -104,13 +137,27 @@ def _candidates(classes: DataFrame, similarity: float) -> DataFrame:
               .withColumns({"i": F.floor(F.col("table") / HALVES).cast("int"), "j": F.col("table") % HALVES})
               .select("id", F.xxhash64("table", half("first"), half("second")).alias("key"), half("first", 1).alias("next")))
     bucket = Window.partitionBy("key").orderBy("next", "id")
-    pairs = (tables.select(F.lag("id").over(bucket).alias("a"), F.col("id").alias("b")).where("a is not null")
-             .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
+    neighbours = staged(tables.select("key", F.lag("id").over(bucket).alias("a"), F.col("id").alias("b")).where("a is not null"),
+                        "neighbours")
+    pairs = neighbours.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
     sketches = classes.select("id", "sketch")
     both = (pairs.join(sketches.toDF("a", "sketch_a"), "a").join(sketches.toDF("b", "sketch_b"), "b"))
-    # 4.5 standard deviations below what a pair at the threshold has on average.
-    least = int(SKETCH * similarity - 4.5 * (SKETCH * similarity * (1 - similarity)) ** 0.5)
-    return both.mapInArrow(lambda batches: _alike(batches, least), "a bigint, b bigint")
+    # 5 standard deviations below what a pair at the threshold has on average.
+    least = int(SKETCH * similarity - 5 * (SKETCH * similarity * (1 - similarity)) ** 0.5)
+    near = staged(both.mapInArrow(lambda batches: _alike(batches, least), "a bigint, b bigint"), "near-neighbours")
+    groups = connected_components(near)
+
+    members = (neighbours.select("key", F.explode(F.array("a", "b")).alias("id")).distinct()
+               .join(groups.withColumnRenamed("node", "id"), "id", "left")
+               .select("key", "id", F.coalesce("component", "id").alias("component")))
+    # A bucket of two has been compared, and the same members often meet in several tables.
+    mixed = (members.groupBy("key").agg(F.count(F.lit(1)).alias("n"), F.min("component").alias("one"), F.max("component").alias("other"),
+                                        F.sum(F.xxhash64("id").cast("decimal(38,0)")).alias("who"))
+             .where("n > 2 and one != other").groupBy("n", "who").agg(F.min("key").alias("key"))
+             .select("key", F.ceil(F.col("n") / BLOCK_SKETCHES).cast("int").alias("blocks")))
+    more = (_pairs_of_blocks(members.join(mixed, "key"), "id").join(sketches, "id").groupBy("key", "low", "high")
+            .applyInPandas(lambda bucket: _link_bucket(bucket, least), "a bigint, b bigint"))
+    return connected_components(near.unionByName(more))
 
 
 def near_groups(docs: DataFrame, similarity: float = 0.85, text: str = "text", id_col: str = "doc_id") -> DataFrame:
@@ -129,13 +176,10 @@ def near_groups(docs: DataFrame, similarity: float = 0.85, text: str = "text", i
     classes = staged(signed.where("n_shingles > 0 and id is not null").groupBy("set_hash").agg(
         F.min(F.struct("id", "first", "second", "sketch", "n_shingles")).alias("one")).select("set_hash", "one.*"), "classes")
 
-    loose = connected_components(_candidates(classes, similarity))
+    loose = _loose_groups(classes, similarity)
     loads = loose.join(classes.select(F.col("id").alias("node"), "n_shingles"), "node")
     blocks = loads.groupBy("component").agg(F.ceil(F.sum("n_shingles") / BLOCK_SHINGLES).cast("int").alias("blocks"))
-    own = F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int")
-    work = (loose.join(blocks, "component").withColumn("own", own)
-            .select("node", "component", "own", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other"))
-            .select("node", "component", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high")))
+    work = _pairs_of_blocks(loose.join(blocks, "component"), "node")
     links = (work.withColumnRenamed("node", "id").join(named, "id")
              .groupBy("component", "low", "high")
              .applyInPandas(lambda group: _confirm(group, similarity), "a bigint, b bigint"))

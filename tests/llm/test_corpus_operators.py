@@ -80,6 +80,17 @@ def test_large_groups_are_compared_in_blocks(docs, monkeypatch):
     assert {r.doc_id: r.component_id for r in near_dedup.near_groups(docs).collect()} == whole
 
 
+def test_near_copies_meet_among_texts_that_share_a_passage(spark, monkeypatch):
+    # Made-up texts: all hold one passage, and only the first and the last hold little else.
+    rng = random.Random(5)
+    words = lambda n: " ".join(f"{rng.choice(VOCABULARY)}{rng.randrange(1000)}" for _ in range(n))
+    passage = words(90)
+    texts = [f"{passage} {words(2)}", *(f"{passage} {words(130)}" for _ in range(400)), f"{passage} {words(2)}"]
+    monkeypatch.setattr(near_dedup, "HALVES", 1)  # a single table, whose buckets hold other texts between the two
+    found = near_dedup.near_groups(spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string"))
+    assert [tuple(r) for r in found.where("not kept").select("doc_id", "component_id").collect()] == [(401, 0)]
+
+
 def test_components_of_a_long_path(spark):
     edges = spark.createDataFrame([(k, k + 1) for k in range(40)] + [(90, 80), (80, 80), (90, 80)], "a bigint, b bigint")
     found = {r.node: r.component for r in connected_components(edges).collect()}
