@@ -245,6 +245,19 @@ def test_page_texts(spark):
     assert found == {k: text for k, (_, text) in enumerate(pages)}
 
 
+def test_notices_that_a_site_adds_to_its_articles_go(spark):
+    # Made-up pages: the first site adds a notice to its articles, two of which quote a passage; the other has copies.
+    rng = random.Random(6)
+    notice, passage, story = "Readers like you pay for all of this work", prose(rng, 12), prose(rng, 60)
+    texts = [f"{prose(rng, 20)} {passage}" if k < 2 else prose(rng, 30) for k in range(6)]
+    pages = [(k, "https://a.example/", f"<article><p>{text[:90]}<p>{notice}<p>{text[90:]}</article>") for k, text in enumerate(texts)]
+    pages += [(k, "https://b.example/", f"<article><p>{story}<p>{k}</article>") for k in range(6, 12)]
+    rows = spark.createDataFrame(pages, "page_id int, url string, html string")
+    found = {r.page_id: r.text for r in html_text.extract_text(rows).collect()}
+    assert found == {**{k: " ".join(f"{text[:90]} {text[90:]}".split()) for k, text in enumerate(texts)},
+                     **{k: f"{story} {k}" for k in range(6, 12)}}
+
+
 def test_text_digests_are_unsigned(spark):
     text = next(t for t in map(str, range(99)) if zlib.crc32(t.encode()) > 1 << 31)
     assert spark.range(1).select(F.crc32(F.lit(text).cast("binary"))).first()[0] == zlib.crc32(text.encode())
