@@ -14,7 +14,7 @@ import pyarrow as pa
 
 WORDS = 5
 BASE = 0x9E3779B97F4A7C15
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 1 << 20  # the arrays made for a slice take some fifty times as much
 _powers: dict[str, np.ndarray] = {}
 
 
