@@ -1,20 +1,22 @@
 """Byte-pair encoding of whole texts, and decoding of the ids.
 
-A word's merges are found with a segment tree over its adjacent pairs. A leaf holds the rank
+The merges of a long word are found with a segment tree over its adjacent pairs. A leaf holds the rank
 of the pair that starts there, the root the lowest rank and, among equal ones, the leftmost
 place. A merge changes three leaves, so even a word of a million letters is encoded in
 a number of steps proportional to its length times the logarithm of it.
 
-Words are what white space separates. Each worker keeps a table of the words it has met.
+Words are what white space separates. Each worker keeps a table of the words it has met, and
+the new words of many texts are normalised and split together.
 """
 
 from __future__ import annotations
 
+import gc
 import json
 import re
 from array import array
-from collections.abc import Callable, Iterator
-from itertools import chain
+from collections.abc import Callable, Iterable, Iterator
+from itertools import accumulate, chain
 
 import numpy as np
 import pyarrow as pa
@@ -28,20 +30,38 @@ from curaflow.llm.common import other_columns
 # The characters with Unicode's White_Space property. Python's own list has four control characters more.
 SPACES = "".join(map(chr, [*range(9, 14), 32, 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000]))
 WORDS = re.compile(f"[^{SPACES}]+")
-KNOWN_WORDS = 300_000
+KNOWN_WORDS = 200_000
+TEXTS_AT_ONCE = 500
+WORDS_AT_ONCE = 50_000
+SHORT_WORD = 40
 NO_PAIR = 1 << 62
 
 Merges = dict[tuple[int, int], tuple[int, int]]
 
 
+def _merge_few(symbols: list[int], merges: Merges) -> list[int]:
+    """As ``merge_pairs``. Looking through all pairs of a short word is quicker than a tree of them."""
+    symbols, none = symbols.copy(), (NO_PAIR, -1)
+    pairs = [merges.get(pair, none) for pair in zip(symbols, symbols[1:])]
+    while pairs and (least := min(pairs)) is not none:
+        at = pairs.index(least)
+        symbols[at:at + 2] = [least[1]]
+        del pairs[at]
+        if at < len(pairs):
+            pairs[at] = merges.get((symbols[at], symbols[at + 1]), none)
+        if at:
+            pairs[at - 1] = merges.get((symbols[at - 1], symbols[at]), none)
+    return symbols
+
+
 def merge_pairs(symbols: list[int], merges: Merges) -> list[int]:
     """``symbols`` after all merges, lowest rank first and leftmost among equals.
 
     ``merges`` maps a pair of symbols to its rank and the symbol that replaces it.
     """
     n = len(symbols)
-    if n < 2:
-        return symbols
+    if n <= SHORT_WORD:
+        return _merge_few(symbols, merges)
     symbols = symbols.copy()
     before, after = list(range(-1, n - 1)), list(range(1, n + 1))
 
@@ -93,21 +113,43 @@ class WordCodes(dict):
         self.merges: Merges = {(a, b): (rank, both) for rank, (a, b, both) in enumerate(merged)}
         self.special = {token["content"]: token["id"] for token in added}
         self.marks = re.compile("(" + "|".join(map(re.escape, sorted(self.special, key=len, reverse=True))) + ")" if added else r"(?!)")
-        self.library = Tokenizer.from_str(vocabulary)
+        library = Tokenizer.from_str(vocabulary)
+        self.normalize, self.split = library.normalizer.normalize_str, library.pre_tokenizer.pre_tokenize_str
         self.pieces: dict[str, tuple[int, ...]] = {}
 
-    def __missing__(self, word: str) -> tuple[int, ...]:
+    def learn(self, words: Iterable[str]) -> None:
+        """Add the new ones among ``words``. A call of the library costs more than a word does, so they share it.
+
+        Words with special tokens are left for when they are looked up.
+        """
         if len(self) > KNOWN_WORDS:
             self.clear()
         if len(self.pieces) > KNOWN_WORDS:
             self.pieces.clear()
+        new = [word for word in {*words} if word not in self and not self.marks.search(word)]
+        for start in range(0, len(new), WORDS_AT_ONCE):
+            self._learn(new[start:start + WORDS_AT_ONCE])
+
+    def _learn(self, new: list[str]) -> None:
+        plain = self.normalize(" ".join(new))
+        ends = list(accumulate(len(word) + 1 for word in plain.split(" ")))
+        if len(ends) != len(new):  # white space came or went
+            return
+        found: list[list[int]] = [[] for _ in new]
+        at = 0
+        for piece, (start, _) in self.split(plain):
+            while start >= ends[at]:
+                at += 1
+            found[at] += self.pieces.get(piece) or self._encode(piece)
+        self.update(zip(new, map(tuple, found)))
+
+    def __missing__(self, word: str) -> tuple[int, ...]:
         found: list[int] = []
         for part in self.marks.split(word):
             if part in self.special:
                 found.append(self.special[part])
             elif part:
-                plain = self.library.normalizer.normalize_str(part)
-                for piece, _ in self.library.pre_tokenizer.pre_tokenize_str(plain):
+                for piece, _ in self.split(self.normalize(part)):
                     found += self.pieces.get(piece) or self._encode(piece)
         self[word] = codes = tuple(found)
         return codes
@@ -147,9 +189,18 @@ def _worker_codes(vocabulary: str) -> WordCodes:
 def encode_texts(texts: pa.Array, codes: WordCodes) -> pa.Array:
     """The ids of each text as a list; a null text has none."""
     flat, ends = array("i"), [0]
-    for text in texts.to_pylist():
-        flat.extend(chain.from_iterable(map(codes.__getitem__, WORDS.findall(text or ""))))
-        ends.append(len(flat))
+    collecting = gc.isenabled()
+    gc.disable()  # nothing here refers to itself, and each collection would go through all known words
+    try:
+        for start in range(0, len(texts), TEXTS_AT_ONCE):
+            words = [WORDS.findall(text or "") for text in texts.slice(start, TEXTS_AT_ONCE).to_pylist()]
+            codes.learn(chain.from_iterable(words))
+            for text in words:
+                flat.extend(chain.from_iterable(map(codes.__getitem__, text)))
+                ends.append(len(flat))
+    finally:
+        if collecting:
+            gc.enable()
     return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(flat, np.int32) if flat else [], pa.int32()))
 
 

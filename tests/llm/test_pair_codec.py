@@ -3,12 +3,13 @@
 import os
 import random
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from curaflow.llm import queries
-from curaflow.llm.pair_codec import encode_and_decode, merge_pairs, pair_codec
+from curaflow.llm.pair_codec import WordCodes, encode_and_decode, encode_texts, merge_pairs, pair_codec
 
 # Letters, marks and white space of many kinds, made up to meet every rule of the vocabulary.
 ODD = ["a", "Z", "e", "1", "'s", "'LL", "''", "<|endoftext|>", "<|ENDOFTEXT|>", "<|startoftext|", "-", "...", "the", "ing",
@@ -52,6 +53,17 @@ def test_merges_take_the_lowest_rank_and_then_the_leftmost():
         assert merge_pairs(symbols, merges) == plain(symbols)
 
 
+def test_new_words_of_many_texts_share_calls_of_the_library(path):
+    with open(path, encoding="utf-8") as file:
+        codes = WordCodes(file.read())
+    split, calls = codes.split, []
+    codes.split = lambda text: calls.append(text) or split(text)
+    texts = [f"word{k}, Été{k} <|endoftext|>" for k in range(400)]
+    library = Tokenizer.from_file(path)
+    assert encode_texts(pa.array(texts), codes).to_pylist() == [library.encode(t, add_special_tokens=False).ids for t in texts]
+    assert len(calls) == 1
+
+
 def test_other_vocabularies_are_refused(spark):
     with pytest.raises(ValueError):
         pair_codec(spark, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
