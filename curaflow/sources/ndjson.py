@@ -42,10 +42,12 @@ def _path_below(spark: SparkSession, root: str) -> Column:
 
 def _cut(files: DataFrame, source_file: Column) -> DataFrame:
     """The lines of whole files (``value``). LF, CR and CRLF end a line."""
-    parts = F.split("value", "\r\n|\r|\n")
+    # One plain character is found much faster than a pattern, and a file is cut once, before its parts are looked at.
+    text = F.replace(F.replace("value", F.lit("\r\n"), F.lit("\n")), F.lit("\r"), F.lit("\n"))
+    cut = files.select(source_file.alias("source_file"), F.split(text, "\n").alias("parts"))
     # What follows the last line end is a line only if it holds something.
-    lines = F.when(F.element_at(parts, -1) == "", F.slice(parts, 1, F.size(parts) - 1)).otherwise(parts)
-    return (files.select(source_file.alias("source_file"), F.posexplode(lines).alias("line_no", "line"))
+    lines = F.when(F.element_at("parts", -1) == "", F.slice("parts", 1, F.size("parts") - 1)).otherwise(F.col("parts"))
+    return (cut.select("source_file", F.posexplode(lines).alias("line_no", "line"))
             .select("source_file", (F.col("line_no") + 1).cast("bigint").alias("line_no"), "line"))
 
 

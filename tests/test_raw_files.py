@@ -28,6 +28,12 @@ def test_lines_are_exact_however_files_are_read(spark, tmp_path):
         spark.conf.set("spark.sql.files.maxPartitionBytes", before)
 
 
+def test_a_file_is_cut_into_lines_once(spark, tmp_path):
+    (tmp_path / "x.jsonl").write_text("{}\n{}")
+    plan = read_ndjson_lines(spark, str(tmp_path))._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("split(") == 1
+
+
 def test_records_survive_malformed_lines(spark, tmp_path):
     lines = [json.dumps({"facility_id": "FAC00001", "services": ["Lab"], "location": {"state": "TX"}}), "{broken"]
     (tmp_path / "x.jsonl").write_text("\n".join(lines))
