@@ -9,8 +9,10 @@ from pyspark.sql import functions as F
 from curaflow.functions.dates import iso_prefix_date, strict_iso_date
 from curaflow.functions.jsonline import parse_lines, raw_text
 from curaflow.operators.history import expiring_trend
+from curaflow.operators.state_report import facility_flags
 from curaflow.plans.expiry_sweep import run_expiry_sweep
 from curaflow.plans.landing import land_ndjson_chunks
+from curaflow.sources.landing import parse_bronze_records
 from curaflow.sources.schemas import BRONZE_RECORD, FACILITY_RECORDS, LANDING_LINES
 
 DAY = dt.date(2025, 8, 10)
@@ -47,6 +49,16 @@ def test_a_line_is_one_strict_object(spark):
     assert [tuple(r) for r in found] == [(0, '{"a":1}'), (5, '{"a":2}'), (10, lines[10])]
 
 
+def test_filters_on_a_record_do_not_parse_its_line_again(spark, capsys):
+    records = parse_bronze_records(spark.createDataFrame([("a.jsonl", 1, line(1, "2025-09-01"))], LANDING_LINES))
+    states = spark.createDataFrame([("TX", "Texas")], "state_code string, state_name string")
+    flags = facility_flags(records, states, "2025-08-13")
+    assert [(r.uid, r.has_current) for r in flags.collect()] == [("FAC00001", 1)]
+    flags.explain(True)
+    plan = capsys.readouterr().out.split("== Optimized Logical Plan ==")[1].split("== Physical Plan ==")[0]
+    assert plan.count("parseJson") == 1
+
+
 def test_landed_files_hold_every_record(spark, tmp_out):
     names = [f.name for f in FACILITY_RECORDS.fields]
     rows = [record(n, source_file="made-up.jsonl") for n in range(730)]
